@@ -2,12 +2,13 @@
 
 Jobs that cut lineage, keep streaming progress or stage a load write under the folder the
 cluster names in ``spark.checkpoint.dir`` (or the one set with ``SparkContext.setCheckpointDir``).
-That folder must be on storage every executor can reach; nothing here falls back to a
-machine-local temporary folder.
+That folder must be on storage every executor can reach; only a single-machine ``local``
+session without one falls back to a folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,15 +34,22 @@ def build_session(master: str | None = None, app_name: str = "kiln", conf: dict
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints, streaming progress and staged tables."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for checkpoints, streaming progress and staged tables.
+
+    Taken from the session.  Only a single-machine ``local`` session without one gets its
+    own folder; on a cluster an unset folder is an error, since a machine-local path would
+    not survive the loss of an executor.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "No shared checkpoint folder: set spark.checkpoint.dir or call "
-            "SparkContext.setCheckpointDir before running jobs that keep progress."
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "No shared checkpoint folder: set spark.checkpoint.dir or call "
+                "SparkContext.setCheckpointDir before running jobs that keep progress."
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="kiln-checkpoints-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
