@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+INTEGRAL_TYPES = ("tinyint", "smallint", "int", "bigint")
+
 
 def to_flag(c: Column, true_value: str = "True") -> Column:
     """True only for the exact text ``true_value``; anything else, NULL included, is false."""
@@ -16,12 +18,20 @@ def cast_lenient(c: Column, data_type: str) -> Column:
     return c.try_cast(data_type)
 
 
+def cast_lenient_integral(c: Column, data_type: str = "bigint") -> Column:
+    """Text to an integer type, accepting a zero fraction such as ``"12.0"``; else NULL."""
+    converted = c.try_cast(data_type)
+    whole = F.regexp_extract(c, r"^\s*([+-]?\d+)\.0*\s*$", 1)
+    return F.coalesce(converted, F.when(whole != "", whole.try_cast(data_type)))
+
+
 def cast_strict(c: Column, data_type: str, name: str, allow_null: bool = True) -> Column:
     """Convert text to ``data_type`` and fail the job on text that is not a valid value.
 
-    With ``allow_null=False`` a NULL input fails the job as well.
+    Integer types accept a whole number with a zero fraction such as ``"12.0"``.  With
+    ``allow_null=False`` a NULL input fails the job as well.
     """
-    converted = c.try_cast(data_type)
+    converted = cast_lenient_integral(c, data_type) if data_type in INTEGRAL_TYPES else c.try_cast(data_type)
     bad = c.isNotNull() & converted.isNull()
     result = F.when(bad, F.raise_error(F.concat(F.lit(f"invalid {data_type} in column {name}: "), c)))
     if not allow_null:

@@ -47,7 +47,31 @@ def clean_catalogue_table(raw: DataFrame) -> DataFrame:
         "video": C.to_flag(F.col("video"), "True"),
     }
     cols = [guarded(typed[c]).alias(c) if c in typed else F.col(c) for c in CLEAN_COLUMNS]
-    return raw.filter(keep).select(*cols)
+    return raw.filter(keep).filter(_validated(keep)).select(*cols)
+
+
+def _validated(keep):
+    """A row condition that is true for every valid kept row and fails the job otherwise.
+
+    It is a filter rather than only a column, so a job that reads a few columns of the
+    typed catalogue still checks every strict column: Catalyst prunes unused columns but
+    never a filter.
+    """
+    checks = [
+        ("id", F.col("id").isNotNull() & C.cast_lenient_integral(F.col("id"), "bigint").isNull()),
+        ("budget", F.col("budget").isNull() | C.cast_lenient_integral(F.col("budget"), "bigint").isNull()),
+        ("popularity", F.col("popularity").isNotNull() & F.col("popularity").try_cast("double").isNull()),
+        ("release_date", F.col("release_date").isNotNull() & F.try_to_date(F.col("release_date"), "yyyy-MM-dd").isNull()),
+    ]
+    cond = None
+    for name, bad in checks:
+        message = F.concat(
+            F.lit("catalogue row with id "), F.coalesce(F.col("id"), F.lit("NULL")),
+            F.lit(f" has a missing or invalid {name}: "), F.coalesce(F.col(name), F.lit("NULL")),
+        )
+        branch = (keep & bad, F.raise_error(message))
+        cond = F.when(*branch) if cond is None else cond.when(*branch)
+    return cond.otherwise(F.lit(True))
 
 
 def catalogue_bad_adult_rows(raw: DataFrame) -> DataFrame:
