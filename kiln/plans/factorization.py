@@ -9,6 +9,8 @@ cuts the lineage of the iterations into the session's checkpoint folder.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,57 +33,74 @@ def rating_rows(ratings: DataFrame) -> DataFrame:
     ).select("userId", "movieId", "rating")
 
 
+@dataclass(frozen=True)
+class RatingModel:
+    """Learned factors plus the global mean they are centred on."""
+
+    model: ALSModel
+    mean: float
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Adds ``prediction`` for (userId, movieId) pairs whose user and film were seen."""
+        return self.model.transform(pairs).withColumn("prediction", F.col("prediction") + F.lit(self.mean))
+
+
 def fit_factors(
     ratings: DataFrame,
     rank: int = RANK,
     iterations: int = ITERATIONS,
     regularization: float = REGULARIZATION,
     seed: int = 7,
-) -> ALSModel:
-    """Fit user and film factors on explicit ratings."""
+) -> RatingModel:
+    """Fit user and film factors on explicit ratings centred on their global mean.
+
+    Centring makes the regularization pull predictions toward the mean rating rather than
+    toward zero.  The mean is one aggregate; the factors come from Spark ML's ALS.
+    """
     checkpoint_root(ratings.sparkSession)
+    rows = rating_rows(ratings)
+    mean = rows.agg(F.avg("rating")).first()[0] or 0.0
     als = ALS(
         rank=rank,
         maxIter=iterations,
         regParam=regularization,
         userCol="userId",
         itemCol="movieId",
-        ratingCol="rating",
+        ratingCol="centred",
         coldStartStrategy="drop",
-        nonnegative=False,
         checkpointInterval=5,
         seed=seed,
     )
-    return als.fit(rating_rows(ratings))
+    model = als.fit(rows.withColumn("centred", F.col("rating") - F.lit(mean)))
+    return RatingModel(model, float(mean))
 
 
 def held_out_rmse(ratings: DataFrame, test_fraction: float = 0.2, seed: int = 7, **fit_args) -> DataFrame:
     """Fit on a seeded split and report test RMSE against a global-mean baseline.
 
     One row: ``train_rows, test_rows, rmse, baseline_rmse``; a useful model has ``rmse``
-    below ``baseline_rmse``.
+    below ``baseline_rmse`` when the ratings carry user and film structure.
     """
     rows = rating_rows(ratings)
     train, test = rows.randomSplit([1 - test_fraction, test_fraction], seed=seed)
-    model = fit_factors(train, seed=seed, **fit_args)
-    mean = train.agg(F.avg("rating")).scalar()
-    scored = model.transform(test)
+    fitted = fit_factors(train, seed=seed, **fit_args)
+    scored = fitted.predict(test)
     return scored.agg(
         F.lit(train.count()).cast("bigint").alias("train_rows"),
         F.count(F.lit(1)).alias("test_rows"),
         F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2)).alias("rmse"),
-        F.sqrt(F.avg((mean - F.col("rating")) ** 2)).alias("baseline_rmse"),
+        F.sqrt(F.avg((F.lit(fitted.mean) - F.col("rating")) ** 2)).alias("baseline_rmse"),
     )
 
 
-def film_factors(model: ALSModel) -> DataFrame:
+def film_factors(fitted: RatingModel) -> DataFrame:
     """``(movieId, factors)``: the learned film factors."""
-    return model.itemFactors.select(F.col("id").cast("bigint").alias("movieId"), F.col("features").alias("factors"))
+    return fitted.model.itemFactors.select(F.col("id").cast("bigint").alias("movieId"), F.col("features").alias("factors"))
 
 
-def user_factors(model: ALSModel) -> DataFrame:
+def user_factors(fitted: RatingModel) -> DataFrame:
     """``(userId, factors)``: the learned user factors."""
-    return model.userFactors.select(F.col("id").cast("bigint").alias("userId"), F.col("features").alias("factors"))
+    return fitted.model.userFactors.select(F.col("id").cast("bigint").alias("userId"), F.col("features").alias("factors"))
 
 
 # ---------------------------------------------------------------- queries over a folder
