@@ -20,9 +20,12 @@ RECORD_MAP = "map<string,variant>"
 def parse_records(df: DataFrame, body: str = "body", record_id: str = "record_id") -> DataFrame:
     """Parse one JSON object per row into ``(record_id, rec)``.
 
-    A body that is not a JSON object gives a NULL map, so the record holds no keys.
+    A body that is not a JSON object gives a NULL map, so the record holds no keys.  The
+    map comes out of a one-element ``explode``, so filters on ``rec`` stay above the parse
+    instead of being pushed below it with the parse copied in: each body is parsed once.
     """
-    return df.select(F.col(record_id).alias("record_id"), F.from_json(F.col(body), RECORD_MAP).alias("rec"))
+    parsed = F.explode(F.array(F.from_json(F.col(body), RECORD_MAP))).alias("rec")
+    return df.select(F.col(record_id).alias("record_id"), parsed)
 
 
 def has_key(key: str, rec: str = "rec") -> Column:
@@ -123,12 +126,14 @@ def merged_fields(rec: Column, synonyms: Mapping[str, Sequence[str]]) -> Column:
 def first_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """Keep the row with the smallest ``order`` for each ``key``; NULL keys form one group.
 
-    Built as a partial (map-side) ``min`` aggregation and a join back on the unique order
-    column, so a key holding a large share of the rows never lands whole in one task, and
-    the survivor does not depend on how the input is split.
+    One ``min_by`` aggregation with partial (map-side) aggregation: every task reduces each
+    key to one candidate row before the shuffle, so a key holding a large share of the rows
+    never lands whole in one task, the rows are read once, and the survivor does not depend
+    on how the input is split.  ``order`` must be unique.
     """
-    firsts = df.groupBy(key).agg(F.min(order).alias(order)).select(order)
-    return df.join(firsts, on=order, how="left_semi")
+    others = [c for c in df.columns if c != key]
+    best = df.groupBy(key).agg(F.min_by(F.struct(*[F.col(f"`{c}`") for c in others]), F.col(order)).alias("__first"))
+    return best.select(*[F.col(f"__first.`{c}`").alias(c) if c != key else F.col(f"`{c}`") for c in df.columns])
 
 
 def key_presence(df: DataFrame, rec: str = "rec") -> DataFrame:
