@@ -53,6 +53,11 @@ def filter_keys(
     return df.filter(cond)
 
 
+def has_any_key(keys: Iterable[str], rec: str = "rec") -> Column:
+    """True when the record holds at least one of the keys."""
+    return _any(has_key(k, rec) for k in keys)
+
+
 def _any(conds: Iterable[Column]) -> Column:
     out = F.lit(False)
     for c in conds:

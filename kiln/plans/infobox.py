@@ -104,27 +104,50 @@ def parsed_fields(df: DataFrame) -> DataFrame:
     )
 
 
-def field_profile(canon: DataFrame) -> DataFrame:
-    """Per field of the canonical survivors: ``field, non_null, kept`` under the 90% rule."""
-    entries = F.concat(
-        F.transform(F.map_entries(F.col("merged")), lambda e: F.struct(e["key"].alias("field"), V.present_value(e["value"]).alias("has"))),
-        F.array(F.struct(F.lit("imdb_id").alias("field"), F.col("imdb_id").isNotNull().alias("has"))),
-        F.filter(
-            F.array(F.struct(F.lit("alt_titles").alias("field"), F.col("alt_titles").isNotNull().alias("has"))),
-            lambda e: e["has"],
+def field_profile(surv: DataFrame) -> DataFrame:
+    """Per field of the survivors after merging: ``field, non_null, kept`` under the 90% rule.
+
+    Fields are the record keys that are neither synonyms nor alternate titles, the ten
+    canonical fields with a present candidate, ``imdb_id``, and ``alt_titles`` when any
+    alternate title is present.  One pass over the survivors emits ``(field, present,
+    has value)`` entries and one aggregation counts them; ``imdb_id`` is an entry of every
+    survivor, so its entry count is the number of survivors.
+    """
+    skip = F.array(*[F.lit(k) for k in sorted({k for c in P.FIELD_SYNONYMS.values() for k in c} | set(P.ALT_TITLE_KEYS))])
+    plain = F.transform(
+        F.map_entries(F.col("rec")),
+        lambda e: F.struct(
+            e["key"].alias("field"),
+            (~F.array_contains(skip, e["key"])).alias("present"),
+            V.present_value(e["value"]).alias("has"),
         ),
     )
-    total = canon.select(F.count(F.lit(1))).scalar()
-    counts = canon.select(F.explode(entries).alias("e")).groupBy(F.col("e.field").alias("field")).agg(
-        F.count_if(F.col("e.has")).alias("non_null")
+    derived = []
+    for field, cands in P.FIELD_SYNONYMS.items():
+        present, value = R.winner(F.col("rec"), cands)
+        derived.append(F.struct(F.lit(field).alias("field"), present.alias("present"), V.present_value(value).alias("has")))
+    alt_present = R.has_any_key(P.ALT_TITLE_KEYS)
+    derived.append(F.struct(F.lit("alt_titles").alias("field"), alt_present.alias("present"), alt_present.alias("has")))
+    derived.append(F.struct(F.lit("imdb_id").alias("field"), F.lit(True).alias("present"), F.col("imdb_id").isNotNull().alias("has")))
+    entries = F.concat(F.coalesce(plain, F.array().cast(plain_type())), F.array(*derived))
+    counts = (
+        surv.select(F.inline(entries))
+        .filter(F.col("present"))
+        .groupBy("field")
+        .agg(F.count(F.lit(1)).alias("entries"), F.count_if("has").alias("non_null"))
     )
+    total = counts.filter(F.col("field") == "imdb_id").select("entries").scalar()
     return counts.select(
         "field",
         "non_null",
-        ((total - F.col("non_null")) < F.lit(SPARSE_LIMIT) * total).alias("kept"),
+        ((F.coalesce(total, F.lit(0)) - F.col("non_null")) < F.lit(SPARSE_LIMIT) * F.coalesce(total, F.lit(0))).alias("kept"),
     )
 
 
+def plain_type() -> str:
+    return "array<struct<field:string,present:boolean,has:boolean>>"
+
+
 def clean_infobox_table(records: DataFrame) -> DataFrame:
     """Typed, deduplicated film table of the infobox records.
 
@@ -135,7 +158,7 @@ def clean_infobox_table(records: DataFrame) -> DataFrame:
     strings, ``year`` is a number, ``alt_titles`` a map and every other field an
     ``array<string>`` (a lone string becomes one element).
     """
-    profile_rows = field_profile(canonical(survivors(records))).filter("kept").select("field").collect()
+    profile_rows = field_profile(survivors(records)).filter("kept").select("field").collect()
     kept = sorted(r["field"] for r in profile_rows)
     cols = [F.col("record_id"), F.col("imdb_id")]
     seen = {"record_id", "imdb_id"}
@@ -222,7 +245,7 @@ def infobox_key_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def infobox_sparse_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Which canonical survivor fields are kept by the 90% NULL rule."""
-    return field_profile(canonical(survivors(_records(spark, folder))))
+    return field_profile(survivors(_records(spark, folder)))
 
 
 def infobox_funnel_counts(spark: SparkSession, folder: str) -> DataFrame:
