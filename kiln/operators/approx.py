@@ -38,10 +38,10 @@ def median_estimate(
 def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
     """Keys holding more than ``share`` of all rows, with their row counts.
 
-    One scan builds the per-key counts with map-side combining; the grand total is the sum
-    of those counts (a scalar subquery over the aggregate, whose shuffle Spark reuses), so
-    the rows are read once.  Counts are exact, which meets any error bound.
+    The row total is a count, which Parquet answers from file metadata; the per-key counts
+    are one scan with map-side combining, and the threshold is a literal.  Counts are
+    exact, which meets any error bound.
     """
+    total = df.count()
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    total = counts.agg(F.sum("rows")).scalar()
-    return counts.filter(F.col("rows") > total * F.lit(float(share)))
+    return counts.filter(F.col("rows") > F.lit(float(share) * total))

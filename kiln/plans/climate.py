@@ -1,8 +1,9 @@
 """Weather-station analysis: precipitation over the trailing year, station activity,
 temperature summaries and histograms, monthly climate and coverage reports.
 
-Defaults that depend on the data (the latest date, the most active station) are scalar
-subqueries over small aggregates, so each report stays one lazy plan.
+Defaults that depend on the data (the latest date, the most active station) are fetched
+once as single values, so the filters built from them are literals that reach the Parquet
+scan and skip row groups.
 """
 
 from __future__ import annotations
@@ -21,14 +22,20 @@ TRAILING_DAYS = 365
 def _date(value) -> Column:
     if isinstance(value, Column):
         return value
+    if value is None:
+        return F.lit(None).cast("date")
     if isinstance(value, (dt.date, dt.datetime)):
         value = value.isoformat()[:10]
     return F.lit(str(value)).cast("date")
 
 
-def latest_date(measurement: DataFrame) -> Column:
-    """The latest reading date, as a scalar subquery."""
-    return measurement.agg(F.max("date")).scalar()
+def latest_date(measurement: DataFrame):
+    """The latest reading date (one scalar, fetched once).
+
+    Returned as a value rather than a subquery so that the trailing-year filter built from
+    it is a literal comparison that Parquet can use to skip row groups.
+    """
+    return measurement.agg(F.max("date")).first()[0]
 
 
 def trailing_days(df: DataFrame, c: str, anchor, days: int = TRAILING_DAYS) -> DataFrame:
@@ -42,10 +49,14 @@ def station_readings(measurement: DataFrame) -> DataFrame:
     return ordering.rank_by(counts, [F.col("observations").desc(), F.col("station").asc()], "activity_rank")
 
 
-def most_active_station(measurement: DataFrame) -> Column:
-    """The code of the station with the most readings (ties: smallest code), as a scalar."""
+def most_active_station(measurement: DataFrame) -> str | None:
+    """The code of the station with the most readings (ties: smallest code), fetched once.
+
+    A literal code lets the station filter reach the Parquet scan.
+    """
     counts = measurement.groupBy("station").agg(F.count(F.lit(1)).alias("observations"))
-    return counts.orderBy(F.col("observations").desc(), F.col("station").asc()).limit(1).select("station").scalar()
+    row = counts.orderBy(F.col("observations").desc(), F.col("station").asc()).select("station").first()
+    return None if row is None else row[0]
 
 
 def last_year_precipitation(measurement: DataFrame, anchor=None) -> DataFrame:
@@ -56,19 +67,19 @@ def last_year_precipitation(measurement: DataFrame, anchor=None) -> DataFrame:
 
 def temperature_summary(measurement: DataFrame, station=None) -> DataFrame:
     """Lowest, highest and mean temperature ever recorded at one station."""
-    code = most_active_station(measurement) if station is None else F.lit(station)
+    code = most_active_station(measurement) if station is None else station
     return (
-        measurement.filter(F.col("station") == code)
+        measurement.filter(F.col("station") == F.lit(code))
         .agg(F.min("tobs").alias("lowest"), F.max("tobs").alias("highest"), F.avg("tobs").alias("average"))
-        .select(code.alias("station"), "lowest", "highest", "average")
+        .select(F.lit(code).cast("string").alias("station"), "lowest", "highest", "average")
     )
 
 
 def station_tobs_histogram(measurement: DataFrame, station=None, anchor=None, bins: int = 12) -> DataFrame:
     """Equal-width histogram of one station's temperatures over the trailing year."""
-    code = most_active_station(measurement) if station is None else F.lit(station)
+    code = most_active_station(measurement) if station is None else station
     anchor = latest_date(measurement) if anchor is None else anchor
-    values = trailing_days(measurement.filter(F.col("station") == code), "date", anchor)
+    values = trailing_days(measurement.filter(F.col("station") == F.lit(code)), "date", anchor)
     return profile.histogram(values, "tobs", bins)
 
 

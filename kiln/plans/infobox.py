@@ -237,10 +237,10 @@ def infobox_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def infobox_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per top-level key of the raw records: records holding a value, and all others."""
-    recs = _records(spark, folder)
-    total = recs.select(F.count(F.lit(1))).scalar()
-    counts = R.key_presence(recs).groupBy("key").agg(F.count_if("has_value").alias("non_null"))
-    return counts.select("key", "non_null", (total - F.col("non_null")).alias("nulls"))
+    raw = tables.wiki_films(spark, folder)
+    total = raw.count()
+    counts = R.key_presence(records_of(raw)).groupBy("key").agg(F.count_if("has_value").alias("non_null"))
+    return counts.select("key", "non_null", (F.lit(total) - F.col("non_null")).alias("nulls"))
 
 
 def infobox_sparse_keys(spark: SparkSession, folder: str) -> DataFrame:
