@@ -7,7 +7,7 @@ not silently drop rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,3 +63,37 @@ def drop_sparse(df: DataFrame, max_null: float = 0.9) -> DataFrame:
     n = counts["__n"]
     keep = [c for i, c in enumerate(df.columns) if (n - counts[f"c{i}"]) < max_null * n]
     return df.select(*[F.col(f"`{c}`") for c in keep])
+
+
+def non_strings(df: DataFrame, c: str) -> DataFrame:
+    """Rows whose VARIANT ``c`` holds a value other than a string or JSON null (a list, a
+    number, an object)."""
+    v = F.col(c)
+    present = v.isNotNull() & ~F.call_function("is_variant_null", v)
+    return df.filter(present & (F.call_function("schema_of_variant", v) != F.lit("STRING")))
+
+
+def unmatched(df: DataFrame, c: str, tests: Sequence[Callable[[Column], Column]]) -> DataFrame:
+    """Rows whose non-NULL text ``c`` passes none of the format tests."""
+    cond = F.col(c).isNotNull()
+    for test in tests:
+        cond = cond & ~test(F.col(c))
+    return df.filter(cond)
+
+
+def paired_values(
+    df: DataFrame,
+    keys: Sequence[str],
+    x: str,
+    y: str,
+    fill=None,
+    where: Column | None = None,
+) -> DataFrame:
+    """The ``(x, y)`` comparison table of two sources.
+
+    ``where`` sees the values before ``fill`` replaces NULLs (a NULL condition drops the row).
+    """
+    src = df if where is None else df.filter(F.coalesce(where, F.lit(False)))
+    def filled(c: str) -> Column:
+        return F.col(c) if fill is None else F.coalesce(F.col(c), F.lit(fill))
+    return src.select(*keys, filled(x).alias(x), filled(y).alias(y))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kiln.functions import patterns as P
 from kiln.functions import text as T
 from kiln.functions import variant as V
-from kiln.operators import profile
+from kiln.operators import clean, profile
 from kiln.operators import records as R
 from kiln.sources import tables
 
@@ -271,9 +271,8 @@ def infobox_language_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def box_office_list_values(spark: SparkSession, folder: str) -> DataFrame:
     """Survivors whose Box office holds a list or a number rather than a string."""
-    surv = survivors(_records(spark, folder))
-    v = F.col("rec")["Box office"]
-    return surv.filter(V.present_value(v) & ~V.is_json_string(v)).select("record_id", F.to_json(v).alias("value"))
+    surv = survivors(_records(spark, folder)).withColumn("_box_office", F.col("rec")["Box office"])
+    return clean.non_strings(surv, "_box_office").select("record_id", F.to_json("_box_office").alias("value"))
 
 
 def box_office_dollars(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,8 +322,7 @@ def money_format_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def money_unmatched(spark: SparkSession, folder: str) -> DataFrame:
     """Money texts matching neither money form."""
     vals = _money_values(spark, folder)
-    v = F.col("value")
-    return vals.filter(~T.money_form_one(v) & ~T.money_form_two(v)).select("record_id", "field", "value")
+    return clean.unmatched(vals, "value", [T.money_form_one, T.money_form_two]).select("record_id", "field", "value")
 
 
 def date_format_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,11 +335,8 @@ def date_format_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def date_unmatched(spark: SparkSession, folder: str) -> DataFrame:
     """Release-date texts containing none of the four date forms."""
     vals = _text_values(_records(spark, folder), "Release date", merged=True)
-    v = F.col("value")
-    cond = F.lit(True)
-    for i in range(1, 5):
-        cond = cond & ~T.date_form_matches(v, i)
-    return vals.filter(cond).select("record_id", "value")
+    tests = [lambda c, i=i: T.date_form_matches(c, i) for i in range(1, 5)]
+    return clean.unmatched(vals, "value", tests).select("record_id", "value")
 
 
 def duration_format_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,7 +350,7 @@ def duration_format_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def duration_unmatched(spark: SparkSession, folder: str) -> DataFrame:
     """Running-time texts that do not begin with a number of minutes."""
     vals = _text_values(_records(spark, folder), "Running time", merged=True)
-    return vals.filter(~T.duration_starts_minutes(F.col("value"))).select("record_id", "value")
+    return clean.unmatched(vals, "value", [T.duration_starts_minutes]).select("record_id", "value")
 
 
 def widen_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -124,37 +124,21 @@ def release_date_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def runtime_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Infobox running time against catalogue runtime, missing values as 0."""
-    pairs = source_pairs(spark, folder)
-    return pairs.select(
-        "record_id",
-        "kaggle_id",
-        F.coalesce(F.col("running_time").cast("double"), F.lit(0.0)).alias("running_time"),
-        F.coalesce(F.col("runtime"), F.lit(0.0)).alias("runtime"),
-    )
+    pairs = source_pairs(spark, folder).withColumn("running_time", F.col("running_time").cast("double"))
+    return clean.paired_values(pairs, ["record_id", "kaggle_id"], "running_time", "runtime", fill=0.0)
 
 
 def budget_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Infobox budget against catalogue budget, missing values as 0."""
-    pairs = source_pairs(spark, folder)
-    return pairs.select(
-        "record_id",
-        "kaggle_id",
-        F.coalesce(F.col("budget_wiki"), F.lit(0.0)).alias("budget_wiki"),
-        F.coalesce(F.col("budget_kaggle").cast("double"), F.lit(0.0)).alias("budget_kaggle"),
-    )
+    pairs = source_pairs(spark, folder).withColumn("budget_kaggle", F.col("budget_kaggle").cast("double"))
+    return clean.paired_values(pairs, ["record_id", "kaggle_id"], "budget_wiki", "budget_kaggle", fill=0.0)
 
 
 def revenue_pairs(spark: SparkSession, folder: str, ceiling: float | None = None) -> DataFrame:
     """Infobox box office against catalogue revenue, optionally below a box-office ceiling."""
     pairs = source_pairs(spark, folder)
-    if ceiling is not None:
-        pairs = pairs.filter(F.col("box_office").isNotNull() & (F.col("box_office") < F.lit(float(ceiling))))
-    return pairs.select(
-        "record_id",
-        "kaggle_id",
-        F.coalesce(F.col("box_office"), F.lit(0.0)).alias("box_office"),
-        F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue"),
-    )
+    where = None if ceiling is None else F.col("box_office") < F.lit(float(ceiling))
+    return clean.paired_values(pairs, ["record_id", "kaggle_id"], "box_office", "revenue", fill=0.0, where=where)
 
 
 def film_value_fallback(spark: SparkSession, folder: str) -> DataFrame:
