@@ -90,14 +90,22 @@ def fold_keys(rec: Column, keys: Sequence[str]) -> Column:
     return F.when(F.size(folded) > 0, folded)
 
 
-def winner(rec: Column, candidates: Sequence[str]) -> tuple[Column, Column]:
-    """(present, value) of the first candidate key present in the record."""
-    value = None
-    for k in reversed(candidates):
-        hit = F.map_contains_key(rec, F.lit(k))
-        value = F.when(hit, rec[k]) if value is None else F.when(hit, rec[k]).otherwise(value)
-    present = _any(F.coalesce(F.map_contains_key(rec, F.lit(k)), F.lit(False)) for k in candidates)
-    return present, value
+def sql_text(value: str) -> str:
+    """A SQL string literal of ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def winner(rec: Column | str, candidates: Sequence[str]) -> tuple[Column, Column]:
+    """(present, value) of the first candidate key present in the record.
+
+    Each is written as one SQL expression over the map column, which builds the same
+    ``CASE WHEN`` tree as chained column calls in a single step.
+    """
+    name = rec if isinstance(rec, str) else "rec"
+    tests = [f"map_contains_key(`{name}`, {sql_text(k)})" for k in candidates]
+    present = F.expr("coalesce(" + " OR ".join(tests) + ", false)")
+    branches = " ".join(f"WHEN {t} THEN `{name}`[{sql_text(k)}]" for t, k in zip(tests, candidates))
+    return present, F.expr(f"CASE {branches} END")
 
 
 def merge_keys(rec: Column, synonyms: Mapping[str, Sequence[str]]) -> Column:

@@ -15,6 +15,8 @@ query functions at the bottom read the ``wiki_films`` table of a folder and run
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,33 +72,37 @@ def canonical(df: DataFrame) -> DataFrame:
     )
 
 
+@lru_cache(maxsize=None)
 def merged_value(field: str) -> Column:
-    """The winning value of a canonical field (a VARIANT), straight from ``rec``."""
-    _, value = R.winner(F.col("rec"), P.FIELD_SYNONYMS[field])
+    """The winning value of a canonical field (a VARIANT), straight from ``rec``.
+
+    Column expressions are unresolved and immutable, so this and the other expression
+    builders below are built once per process and reused by every plan.
+    """
+    _, value = R.winner("rec", P.FIELD_SYNONYMS[field])
     return value
 
 
+@lru_cache(maxsize=None)
 def field_text(field: str, merged: bool = False) -> Column:
     """A field's text with lists joined by single spaces; NULL when absent or JSON null."""
     value = merged_value(field) if merged else F.col("rec")[field]
     return V.flatten_text(value)
 
 
-def parsed_fields(df: DataFrame) -> DataFrame:
-    """Adds the four parsed columns to survivors.
-
-    The free texts are projected first and parsed in a second projection, so each text is
-    built once and the regular expressions read a plain column.
-    """
-    texts = df.select(
-        "*",
+@lru_cache(maxsize=None)
+def _text_columns() -> tuple[Column, ...]:
+    return (
         field_text("Box office").alias("_box_office_text"),
         field_text("Budget").alias("_budget_text"),
         field_text("Release date", merged=True).alias("_release_text"),
         field_text("Running time", merged=True).alias("_running_text"),
     )
-    return texts.select(
-        *[c for c in df.columns],
+
+
+@lru_cache(maxsize=None)
+def _parsed_columns() -> tuple[Column, ...]:
+    return (
         T.box_office_dollars(F.col("_box_office_text")).alias("box_office"),
         T.budget_dollars(F.col("_budget_text")).alias("budget"),
         T.parse_release_date(F.col("_release_text")).alias("release_date"),
@@ -104,6 +110,16 @@ def parsed_fields(df: DataFrame) -> DataFrame:
     )
 
 
+def parsed_fields(df: DataFrame) -> DataFrame:
+    """Adds the four parsed columns to survivors.
+
+    The free texts are projected first and parsed in a second projection, so each text is
+    built once and the regular expressions read a plain column.
+    """
+    texts = df.select("*", *_text_columns())
+    return texts.select(*[F.col(f"`{c}`") for c in df.columns], *_parsed_columns())
+
+
 def field_profile(surv: DataFrame) -> DataFrame:
     """Per field of the survivors after merging: ``field, non_null, kept`` under the 90% rule.
 
@@ -113,6 +129,23 @@ def field_profile(surv: DataFrame) -> DataFrame:
     has value)`` entries and one aggregation counts them; ``imdb_id`` is an entry of every
     survivor, so its entry count is the number of survivors.
     """
+    counts = (
+        surv.select(F.inline(_profile_entries()))
+        .filter(F.col("present"))
+        .groupBy("field")
+        .agg(F.count(F.lit(1)).alias("entries"), F.count_if("has").alias("non_null"))
+    )
+    total = F.coalesce(counts.filter(F.col("field") == "imdb_id").select("entries").scalar(), F.lit(0))
+    return counts.select(
+        "field",
+        "non_null",
+        ((total - F.col("non_null")) < F.lit(SPARSE_LIMIT) * total).alias("kept"),
+    )
+
+
+@lru_cache(maxsize=None)
+def _profile_entries() -> Column:
+    """Per survivor, an array of ``(field, present, has)`` entries for the field profile."""
     skip = F.array(*[F.lit(k) for k in sorted({k for c in P.FIELD_SYNONYMS.values() for k in c} | set(P.ALT_TITLE_KEYS))])
     plain = F.transform(
         F.map_entries(F.col("rec")),
@@ -124,24 +157,12 @@ def field_profile(surv: DataFrame) -> DataFrame:
     )
     derived = []
     for field, cands in P.FIELD_SYNONYMS.items():
-        present, value = R.winner(F.col("rec"), cands)
+        present, value = R.winner("rec", cands)
         derived.append(F.struct(F.lit(field).alias("field"), present.alias("present"), V.present_value(value).alias("has")))
     alt_present = R.has_any_key(P.ALT_TITLE_KEYS)
     derived.append(F.struct(F.lit("alt_titles").alias("field"), alt_present.alias("present"), alt_present.alias("has")))
     derived.append(F.struct(F.lit("imdb_id").alias("field"), F.lit(True).alias("present"), F.col("imdb_id").isNotNull().alias("has")))
-    entries = F.concat(F.coalesce(plain, F.array().cast(plain_type())), F.array(*derived))
-    counts = (
-        surv.select(F.inline(entries))
-        .filter(F.col("present"))
-        .groupBy("field")
-        .agg(F.count(F.lit(1)).alias("entries"), F.count_if("has").alias("non_null"))
-    )
-    total = counts.filter(F.col("field") == "imdb_id").select("entries").scalar()
-    return counts.select(
-        "field",
-        "non_null",
-        ((F.coalesce(total, F.lit(0)) - F.col("non_null")) < F.lit(SPARSE_LIMIT) * F.coalesce(total, F.lit(0))).alias("kept"),
-    )
+    return F.concat(F.coalesce(plain, F.array().cast(plain_type())), F.array(*derived))
 
 
 def plain_type() -> str:
@@ -168,18 +189,23 @@ def clean_infobox_table(records: DataFrame) -> DataFrame:
         if field.lower() in seen:
             continue
         seen.add(field.lower())
-        value = merged_value(field) if field in P.FIELD_SYNONYMS else F.col("rec")[field]
-        if field == "alt_titles":
-            cols.append(R.fold_keys(F.col("rec"), P.ALT_TITLE_KEYS).alias("alt_titles"))
-        elif field in TEXT_FIELDS:
-            cols.append(V.text_or_json(value).alias(field))
-        elif field == "year":
-            cols.append(F.when(V.present_value(value), value.try_cast("bigint")).alias(field))
-        else:
-            cols.append(V.as_string_list(value).alias(field))
+        cols.append(_typed_field(field))
     return parsed_fields(survivors(records)).select(*cols, *PARSED_FROM.keys())
 
 
+@lru_cache(maxsize=None)
+def _typed_field(field: str) -> Column:
+    """One surviving field of the typed infobox table, as its output column."""
+    value = merged_value(field) if field in P.FIELD_SYNONYMS else F.col("rec")[field]
+    if field == "alt_titles":
+        return R.fold_keys(F.col("rec"), P.ALT_TITLE_KEYS).alias("alt_titles")
+    if field in TEXT_FIELDS:
+        return V.text_or_json(value).alias(field)
+    if field == "year":
+        return F.when(V.present_value(value), value.try_cast("bigint")).alias(field)
+    return V.as_string_list(value).alias(field)
+
+
 def survivor_values(records: DataFrame) -> DataFrame:
     """Per survivor: ids, raw title and language, and the four parsed values."""
     return parsed_fields(survivors(records)).select(
@@ -187,6 +213,7 @@ def survivor_values(records: DataFrame) -> DataFrame:
         "imdb_id",
         V.string_value(F.col("rec")["title"]).alias("title_wiki"),
         V.compact_json(F.col("rec")["Language"]).alias("language"),
+        V.compact_json(merged_value("Production company(s)")).alias("companies"),
         "box_office",
         "budget",
         "release_date",

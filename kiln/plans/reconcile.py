@@ -93,7 +93,7 @@ def source_pairs(spark: SparkSession, folder: str) -> DataFrame:
     wiki = ib.survivor_values(ib.records_of(tables.wiki_films(spark, folder)))
     catalogue = cat.clean_catalogue(spark, folder).select(
         "id", "imdb_id", F.col("title").alias("title_kaggle"), "runtime", "budget", "revenue", "release_date",
-        "original_language",
+        "original_language", "production_companies",
     )
     return match_sources(wiki, catalogue).withColumnRenamed("id", "kaggle_id")
 
@@ -172,3 +172,37 @@ def reconcile_films(spark: SparkSession, folder: str) -> DataFrame:
 def films_with_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The reconciled film table with each film's count of ratings per rating value."""
     return films_with_rating_counts(reconcile_films(spark, folder), tables.ratings(spark, folder))
+
+
+def release_date_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Infobox release date against catalogue release date for every matched pair.
+
+    Dates are not filled: a pair where either side has no date keeps NULL there.
+    """
+    pairs = source_pairs(spark, folder)
+    return clean.paired_values(pairs, ["record_id", "kaggle_id"], "release_date_wiki", "release_date_kaggle")
+
+
+def films_missing_wiki_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched pairs whose infobox has no usable release date (absent, JSON null or
+    unparseable), with the catalogue's date, for deciding which source to trust."""
+    pairs = source_pairs(spark, folder)
+    return pairs.filter(F.col("release_date_wiki").isNull()).select("record_id", "kaggle_id", "release_date_kaggle")
+
+
+def company_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Infobox production companies (compact JSON of the merged field) against the
+    catalogue's production companies text, for every matched pair."""
+    pairs = source_pairs(spark, folder)
+    return pairs.select(
+        "record_id",
+        "kaggle_id",
+        F.col("companies").alias("companies_wiki"),
+        F.col("production_companies").alias("companies_kaggle"),
+    )
+
+
+def film_constant_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns of the reconciled film table that hold one value in every row (NULL
+    counting as a value), candidates for dropping from the table."""
+    return profile.constant_columns(reconcile_films(spark, folder))
