@@ -36,6 +36,7 @@ def case(spark):
             "release_date": None if date is None else ref.release_date(ref.flatten(date)),
             "running_time": None if run is None else ref.running_minutes(ref.flatten(run)),
             "language": ref.compact(rec.get("Language")),
+            "companies": ref.compact(merged.get("Production company(s)")),
         }
     catalogue = [
         {
@@ -46,6 +47,7 @@ def case(spark):
             "revenue": to_float(r["revenue"]),
             "release_date": None if r["release_date"] is None else dt.date.fromisoformat(r["release_date"]),
             "original_language": r["original_language"],
+            "production_companies": r["production_companies"],
         }
         for r in pq.read_table(os.path.join(folder, "film_catalog.parquet")).to_pylist()
         if r["adult"] == "False"
@@ -109,3 +111,24 @@ def test_film_table_has_31_columns_and_one_row_per_pair(case):
     films = reconcile.reconcile_films(spark, folder)
     assert films.columns == [c for c, _ in reconcile.FILM_COLUMNS]
     assert films.count() == len(pairs)
+
+
+def test_date_and_company_pairs(case):
+    spark, folder, pairs = case
+    same(reconcile.release_date_pairs(spark, folder), [(r, c["id"], w["release_date"], c["release_date"]) for r, w, c in pairs])
+    same(reconcile.films_missing_wiki_date(spark, folder),
+         [(r, c["id"], c["release_date"]) for r, w, c in pairs if w["release_date"] is None])
+    same(reconcile.company_pairs(spark, folder), [(r, c["id"], w["companies"], c["production_companies"]) for r, w, c in pairs])
+
+
+def test_film_constant_columns(case):
+    spark, folder, pairs = case
+    films = reconcile.reconcile_films(spark, folder)
+    rows = films.collect()
+    expected = []
+    for i, name in enumerate(films.columns):
+        values = {repr(r[i]) for r in rows}
+        if rows and len(values) == 1:
+            expected.append(name)
+    got = sorted(r.column for r in reconcile.film_constant_columns(spark, folder).collect())
+    assert got == sorted(expected)
