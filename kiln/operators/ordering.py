@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.session import checkpoint_root
+
 
 def head(df: DataFrame, order: str, n: int = 5) -> DataFrame:
     """The ``n`` rows with the smallest ``order``."""
@@ -41,9 +43,32 @@ def sample_n(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
 
 
 def rank_by(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """A 1-based position over the whole input in the given order (no ties).
+    """A 1-based position in the given order (no ties), for inputs bounded by a limit.
 
-    Meant for pre-aggregated, dimension-sized inputs (stations, the top k films): the
-    ranking runs in one task after a global sort.
+    It runs in one task after a global sort, so use it only after a top-k; ``global_rank``
+    ranks inputs of any size.
     """
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """A 1-based position over the whole input in the given order, for inputs of any size.
+
+    The rows are range-partitioned on the order, so partition i holds the i-th slice of
+    the ordering, and checkpointed to the shared checkpoint folder, which fixes each row's
+    partition.  A window partitioned by that partition numbers rows inside it, and each
+    partition's offset, the number of rows in the partitions before it, is added.  Only
+    one count per partition reaches the driver.  The order must not tie.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
+    sizes = sorted((r["__part"], r["count"]) for r in ranged.groupBy("__part").count().collect())
+    pairs, before = [], 0
+    for part, size in sizes:
+        pairs += [F.lit(part), F.lit(before)]
+        before += size
+    offsets = F.create_map(*pairs) if pairs else F.create_map().cast("map<int,bigint>")
+    local = F.row_number().over(Window.partitionBy("__part").orderBy(*order))
+    return ranged.withColumn(name, (offsets[F.col("__part")] + local).cast("bigint")).drop("__part")

@@ -46,7 +46,7 @@ def trailing_days(df: DataFrame, c: str, anchor, days: int = TRAILING_DAYS) -> D
 def station_readings(measurement: DataFrame) -> DataFrame:
     """Readings per station code, most active first, ranked 1.. with ties broken by code."""
     counts = measurement.groupBy("station").agg(F.count(F.lit(1)).alias("observations"))
-    return ordering.rank_by(counts, [F.col("observations").desc(), F.col("station").asc()], "activity_rank")
+    return ordering.global_rank(counts, [F.col("observations").desc(), F.col("station").asc()], "activity_rank")
 
 
 def most_active_station(measurement: DataFrame) -> str | None:

@@ -165,3 +165,15 @@ def test_heavy_hitters_on_a_hot_key(spark):
     df = spark.createDataFrame(rows, "movieId bigint")
     got = {r.movieId: r.rows for r in approx.heavy_hitters(df, "movieId", 0.01).collect()}
     assert got == {1: 3000}
+
+
+def test_global_rank_matches_a_sort_for_any_partitioning(spark):
+    rows = [(f"s{i:03d}", (i * 37) % 11) for i in range(300)]
+    df = spark.createDataFrame(rows, "station string, observations bigint")
+    expected = [s for s, _ in sorted(rows, key=lambda r: (-r[1], r[0]))]
+    for parts in (1, 3, 16):
+        order = [F.col("observations").desc(), F.col("station").asc()]
+        got = ordering.global_rank(df.repartition(5), order, "rank", partitions=parts).collect()
+        ranked = [r.station for r in sorted(got, key=lambda r: r["rank"])]
+        assert ranked == expected and sorted(r["rank"] for r in got) == list(range(1, 301))
+    assert ordering.global_rank(df.limit(0), [F.col("station")], "rank").count() == 0
