@@ -13,6 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def where_missing(df: DataFrame, c: str, blank: bool = False) -> DataFrame:
+    """Rows whose ``c`` is NULL, or with ``blank`` also an empty or all-whitespace text."""
+    cond = F.col(c).isNull()
+    if blank:
+        cond = cond | (F.trim(F.col(c).cast("string")) == F.lit(""))
+    return df.filter(cond)
+
+
 def outside_domain(df: DataFrame, c: str, allowed: Sequence[str]) -> DataFrame:
     """Rows whose ``c`` is NULL or not one of ``allowed`` (exact comparison)."""
     return df.filter(~F.coalesce(F.col(c).isin(*allowed), F.lit(False)))

@@ -1,5 +1,5 @@
 """A plain-Python, row-at-a-time version of the infobox cleaning rules, used by the tests as
-a brute-force reference for the Spark jobs over whole tables."""
+a brute-force check of the Spark jobs over whole tables."""
 
 from __future__ import annotations
 

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-import infobox_reference as ref
+import infobox_python as ref
 from kiln.plans import infobox
 
 FOLDERS = ["sf0.01", "odd"]

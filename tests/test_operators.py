@@ -177,3 +177,9 @@ def test_global_rank_matches_a_sort_for_any_partitioning(spark):
         ranked = [r.station for r in sorted(got, key=lambda r: r["rank"])]
         assert ranked == expected and sorted(r["rank"] for r in got) == list(range(1, 301))
     assert ordering.global_rank(df.limit(0), [F.col("station")], "rank").count() == 0
+
+
+def test_where_missing(spark):
+    df = spark.createDataFrame([("a",), ("",), ("  ",), (None,)], "t string")
+    assert clean.where_missing(df, "t").count() == 1
+    assert clean.where_missing(df, "t", blank=True).count() == 3

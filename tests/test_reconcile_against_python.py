@@ -8,7 +8,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-import infobox_reference as ref
+import infobox_python as ref
 from kiln.plans import reconcile
 
 
