@@ -43,7 +43,7 @@ def clean_catalogue_table(raw: DataFrame) -> DataFrame:
         "revenue": C.cast_lenient(F.col("revenue"), "double"),
         "runtime": C.cast_lenient(F.col("runtime"), "double"),
         "vote_average": C.cast_lenient(F.col("vote_average"), "double"),
-        "vote_count": C.cast_lenient(F.col("vote_count"), "bigint"),
+        "vote_count": C.cast_lenient_integral(F.col("vote_count"), "bigint"),
         "video": C.to_flag(F.col("video"), "True"),
     }
     cols = [guarded(typed[c]).alias(c) if c in typed else F.col(c) for c in CLEAN_COLUMNS]
