@@ -47,12 +47,24 @@ def match_sources(wiki: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     ``title``, ``budget`` and ``release_date`` exist on both sides and become
     ``<name>_wiki`` and ``<name>_kaggle``; the id column of the catalogue stays ``id``.
+
+    ``wiki`` holds at most one row per id, NULL included (it is deduplicated first).  Ids
+    are matched by an ordinary equi-join; the NULL group, which can hold a large share of
+    the catalogue, is matched separately against a broadcast of the one NULL-id record,
+    so it never lands in a single task.
     """
     clash = (set(wiki.columns) & set(catalogue.columns)) - {"imdb_id"}
     w = wiki.select(*[F.col(f"`{c}`").alias(f"{c}_wiki" if c in clash else c) for c in wiki.columns])
     k = catalogue.select(*[F.col(f"`{c}`").alias(f"{c}_kaggle" if c in clash else ("_k_imdb_id" if c == "imdb_id" else c)) for c in catalogue.columns])
-    joined = w.join(k, w["imdb_id"].eqNullSafe(k["_k_imdb_id"]), "inner")
-    return joined.drop("_k_imdb_id")
+    keyed = w.filter(F.col("imdb_id").isNotNull()).join(
+        k.filter(F.col("_k_imdb_id").isNotNull()), F.col("imdb_id") == F.col("_k_imdb_id"), "inner"
+    )
+    null_record = w.filter(F.col("imdb_id").isNull()).withColumn("_null_key", F.coalesce(F.col("imdb_id"), F.lit("")))
+    null_group = k.filter(F.col("_k_imdb_id").isNull()).withColumn("_null_key", F.coalesce(F.col("_k_imdb_id"), F.lit(""))).join(
+        F.broadcast(null_record), "_null_key", "inner"
+    )
+    columns = [F.col(f"`{c}`") for c in w.columns + k.columns]
+    return keyed.select(*columns).unionByName(null_group.select(*columns)).drop("_k_imdb_id")
 
 
 def build_films(wiki_clean: DataFrame, catalogue: DataFrame, drop_outliers: bool = False) -> DataFrame:
