@@ -98,21 +98,27 @@ def constant_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def describe(df: DataFrame, c: str) -> DataFrame:
-    """Count, mean, sample standard deviation, min, exact quartiles and max of ``c``.
+def describe(df: DataFrame, c: str, exact: bool = True, accuracy: int = 10000) -> DataFrame:
+    """Count, mean, sample standard deviation, min, quartiles and max of ``c``.
 
-    Quartiles interpolate linearly at position q*(n-1) of the sorted values; ``percentile``
-    keeps a count per distinct value, so memory follows the number of distinct values.
+    Exact quartiles interpolate linearly at position q*(n-1) of the sorted values;
+    ``percentile`` keeps a count per distinct value, which suits ratings, temperatures and
+    rainfall.  For high-cardinality columns pass ``exact=False``: quartiles then come from a
+    mergeable quantile summary with rank error at most n / ``accuracy``.
     """
     v = F.col(c).cast("double")
+
+    def quartile(q: float):
+        return F.percentile(v, F.lit(q)) if exact else F.percentile_approx(v, q, accuracy).cast("double")
+
     return df.agg(
         F.count(v).alias("count"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
-        F.percentile(v, F.lit(0.25)).alias("p25"),
-        F.percentile(v, F.lit(0.5)).alias("p50"),
-        F.percentile(v, F.lit(0.75)).alias("p75"),
+        quartile(0.25).alias("p25"),
+        quartile(0.5).alias("p50"),
+        quartile(0.75).alias("p75"),
         F.max(v).alias("max"),
     )
 

@@ -24,7 +24,7 @@ def bulk_load_ratings(
     target: str,
     load_id: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = files.DEFAULT_FILES_PER_BATCH,
     on_batch=None,
 ) -> int:
     """Append every raw ratings row unchanged to ``target``; returns the rows this run wrote.

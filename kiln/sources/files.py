@@ -37,12 +37,18 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+# Files per micro-batch by default: progress is committed every this many files, so a
+# stopped run over a very large table redoes at most one batch.
+DEFAULT_FILES_PER_BATCH = 1000
+
+
 def read_table_stream(
-    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` incrementally as a stream.
 
-    A table stored as a folder of Parquet files streams file by file.  A table stored as a
+    A table stored as a folder of Parquet files streams file by file, at most
+    ``max_files_per_trigger`` files per micro-batch (``None`` for no limit).  A table stored as a
     single file streams from its parent folder through a file-name filter.  The schema is
     taken from the Parquet footers, never inferred from data.
     """

@@ -74,19 +74,19 @@ def daily_network(state: DataFrame) -> DataFrame:
     )
 
 
-def ratings_distribution_job(spark: SparkSession, folder: str, state_dir: str, max_files_per_trigger=None, on_batch=None) -> DataFrame:
+def ratings_distribution_job(spark: SparkSession, folder: str, state_dir: str, max_files_per_trigger=files.DEFAULT_FILES_PER_BATCH, on_batch=None) -> DataFrame:
     stream = files.read_table_stream(spark, folder, "ratings", max_files_per_trigger)
     run_incremental(film_totals_stream(stream), state_dir, on_batch)
     return film_distribution(current_state(spark, state_dir, ["movieId"], FILM_STATE))
 
 
-def ratings_daily_job(spark: SparkSession, folder: str, state_dir: str, max_files_per_trigger=None, on_batch=None) -> DataFrame:
+def ratings_daily_job(spark: SparkSession, folder: str, state_dir: str, max_files_per_trigger=files.DEFAULT_FILES_PER_BATCH, on_batch=None) -> DataFrame:
     stream = files.read_table_stream(spark, folder, "ratings", max_files_per_trigger)
     run_incremental(day_user_stream(stream), state_dir, on_batch)
     return daily_ratings(current_state(spark, state_dir, ["day", "userId"], DAY_USER_STATE))
 
 
-def measurement_daily_job(spark: SparkSession, folder: str, state_dir: str, max_files_per_trigger=None, on_batch=None) -> DataFrame:
+def measurement_daily_job(spark: SparkSession, folder: str, state_dir: str, max_files_per_trigger=files.DEFAULT_FILES_PER_BATCH, on_batch=None) -> DataFrame:
     stream = files.read_table_stream(spark, folder, "measurement", max_files_per_trigger)
     run_incremental(date_station_stream(stream), state_dir, on_batch)
     return daily_network(current_state(spark, state_dir, ["date", "station"], DATE_STATION_STATE))

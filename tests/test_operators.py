@@ -183,3 +183,12 @@ def test_where_missing(spark):
     df = spark.createDataFrame([("a",), ("",), ("  ",), (None,)], "t string")
     assert clean.where_missing(df, "t").count() == 1
     assert clean.where_missing(df, "t", blank=True).count() == 3
+
+
+def test_describe_approximate_quartiles_are_values_near_the_exact_ones(spark):
+    df = spark.createDataFrame([(float(i),) for i in range(1, 1001)], "v double")
+    exact = profile.describe(df, "v").first()
+    approx_row = profile.describe(df, "v", exact=False).first()
+    assert exact["count"] == approx_row["count"] == 1000
+    for q in ("p25", "p50", "p75"):
+        assert abs(exact[q] - approx_row[q]) <= 1.0
