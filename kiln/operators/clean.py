@@ -48,10 +48,14 @@ def zero_fallback(primary: Column, fallback: Column) -> Column:
 
 def fill_zero_from(df: DataFrame, pairs: Mapping[str, str]) -> DataFrame:
     """For each ``primary: fallback`` pair, replace zeros of primary, then drop fallback."""
-    out = df
-    for primary, fallback in pairs.items():
-        out = out.withColumn(primary, zero_fallback(F.col(primary), F.col(fallback)))
-    return out.drop(*pairs.values())
+    dropped = set(pairs.values())
+    return df.select(
+        *[
+            zero_fallback(F.col(f"`{c}`"), F.col(f"`{pairs[c]}`")).alias(c) if c in pairs else F.col(f"`{c}`")
+            for c in df.columns
+            if c not in dropped
+        ]
+    )
 
 
 def fill_nulls(df: DataFrame, cols: Sequence[str], value=0) -> DataFrame:

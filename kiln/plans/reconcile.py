@@ -75,16 +75,19 @@ def build_films(wiki_clean: DataFrame, catalogue: DataFrame, drop_outliers: bool
     ``drop_outliers``, pairs with an infobox date after 1996-01-01 and a catalogue date
     before 1965-01-01 are removed as mismatches.
     """
-    wiki = wiki_clean
-    for name, dtype in WIKI_NEEDED.items():
-        if name not in wiki.columns:
-            wiki = wiki.withColumn(name, F.lit(None).cast(dtype))
+    missing = [F.lit(None).cast(dtype).alias(name) for name, dtype in WIKI_NEEDED.items() if name not in wiki_clean.columns]
+    wiki = wiki_clean.select("*", *missing) if missing else wiki_clean
     merged = match_sources(wiki, catalogue)
     if drop_outliers:
         merged = clean.drop_where(merged, outlier_predicate("release_date_wiki", "release_date_kaggle"))
-    merged = merged.withColumn("budget_kaggle", F.col("budget_kaggle").cast("double"))
-    merged = clean.fill_zero_from(merged, FALLBACKS)
-    return merged.select(*[F.col(f"`{src}`").alias(out) for out, src in FILM_COLUMNS])
+
+    def output(src: str):
+        if src in FALLBACKS:
+            primary = F.col(f"`{src}`").cast("double")
+            return clean.zero_fallback(primary, F.col(f"`{FALLBACKS[src]}`").cast("double"))
+        return F.col(f"`{src}`")
+
+    return merged.select(*[output(src).alias(out) for out, src in FILM_COLUMNS])
 
 
 def outlier_predicate(wiki_date: str, kaggle_date: str):
