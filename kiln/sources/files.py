@@ -24,6 +24,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly inside ``path`` (empty when it does not exist)."""
+    fs, hpath = _fs_status(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """True when the folder holds at least one Parquet file at any depth."""
     fs, hpath = _fs_status(spark, path)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kiln.plans.ratings import utc_day
 from kiln.session import work_path
 from kiln.sources import files
-from kiln.streaming.incremental import current_state, run_incremental
+from kiln.streaming.incremental import compact, current_state, run_incremental
 
 FILM_STATE = "movieId bigint, rows bigint, rated bigint, rating_sum double"
 DAY_USER_STATE = "day date, userId bigint, rows bigint"
@@ -77,18 +77,21 @@ def daily_network(state: DataFrame) -> DataFrame:
 def ratings_distribution_job(spark: SparkSession, folder: str, state_dir: str, max_files_per_trigger=files.DEFAULT_FILES_PER_BATCH, on_batch=None) -> DataFrame:
     stream = files.read_table_stream(spark, folder, "ratings", max_files_per_trigger)
     run_incremental(film_totals_stream(stream), state_dir, on_batch)
+    compact(spark, state_dir, ["movieId"], FILM_STATE)
     return film_distribution(current_state(spark, state_dir, ["movieId"], FILM_STATE))
 
 
 def ratings_daily_job(spark: SparkSession, folder: str, state_dir: str, max_files_per_trigger=files.DEFAULT_FILES_PER_BATCH, on_batch=None) -> DataFrame:
     stream = files.read_table_stream(spark, folder, "ratings", max_files_per_trigger)
     run_incremental(day_user_stream(stream), state_dir, on_batch)
+    compact(spark, state_dir, ["day", "userId"], DAY_USER_STATE)
     return daily_ratings(current_state(spark, state_dir, ["day", "userId"], DAY_USER_STATE))
 
 
 def measurement_daily_job(spark: SparkSession, folder: str, state_dir: str, max_files_per_trigger=files.DEFAULT_FILES_PER_BATCH, on_batch=None) -> DataFrame:
     stream = files.read_table_stream(spark, folder, "measurement", max_files_per_trigger)
     run_incremental(date_station_stream(stream), state_dir, on_batch)
+    compact(spark, state_dir, ["date", "station"], DATE_STATION_STATE)
     return daily_network(current_state(spark, state_dir, ["date", "station"], DATE_STATION_STATE))
 
 

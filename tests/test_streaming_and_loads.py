@@ -144,3 +144,20 @@ def test_jdbc_replace_reload_append_and_list(spark):
     assert read_db_table(spark, url, "FILMS", {"driver": DERBY}).count() == 5
     names = [r.table_name for r in list_db_tables(spark, url, {"driver": DERBY}).collect()]
     assert "FILMS" in names
+
+
+def test_new_files_after_a_snapshot_are_added_to_it(spark, odd):
+    from kiln.sources import files
+
+    folder = tempfile.mkdtemp(prefix="kiln-stream-grow-")
+    ratings = spark.read.parquet(os.path.join(odd, "ratings.parquet")).orderBy(F.rand(5))
+    first, second = ratings.randomSplit([0.6, 0.4], seed=5)
+    first.repartition(3).write.parquet(os.path.join(folder, "ratings.parquet"))
+    state = tempfile.mkdtemp(prefix="kiln-stream-state-")
+    early = jobs.ratings_distribution_job(spark, folder, state, max_files_per_trigger=1)
+    assert as_set(early, ["movieId"]) == as_set(batch_film_totals(spark, folder), ["movieId"])
+    assert len(files.child_dirs(spark, f"{state}/snapshots")) == 1
+    second.repartition(2).write.mode("append").parquet(os.path.join(folder, "ratings.parquet"))
+    later = jobs.ratings_distribution_job(spark, folder, state, max_files_per_trigger=1)
+    assert as_set(later, ["movieId"]) == as_set(batch_film_totals(spark, folder), ["movieId"])
+    assert len(files.child_dirs(spark, f"{state}/snapshots")) == 2
