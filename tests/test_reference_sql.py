@@ -3,12 +3,14 @@
 import pytest
 
 from compare import assert_same_rows
-from kiln.plans import browse, catalogue, climate, infobox, ratings, reconcile
+from kiln.plans import browse, catalogue, climate, film_etl, infobox, ratings, reconcile
+from kiln.streaming import jobs as streams
 from kiln.plans.sql import available, reference_sql
 
 QUERIES = {
     **{n: getattr(infobox, n) for n in ("infobox_film_filter", "infobox_imdb_ids", "infobox_dedup",
-                                        "infobox_funnel_counts", "infobox_key_profile", "infobox_language_counts")},
+                                        "infobox_funnel_counts", "infobox_key_profile", "infobox_language_counts",
+                                        "box_office_list_values")},
     **{n: getattr(browse, n) for n in ("records_head", "records_tail", "records_slice")},
     **{n: getattr(catalogue, n) for n in ("clean_catalogue", "catalogue_bad_adult", "catalogue_video_counts",
                                           "catalogue_column_profile", "catalogue_duplicate_ids")},
@@ -16,7 +18,9 @@ QUERIES = {
     **{n: getattr(ratings, n) for n in ("rating_counts", "rating_count_pivot", "catalogue_rating_distribution",
                                         "rating_timestamps", "ratings_describe", "rating_histogram",
                                         "film_rating_summary", "ratings_per_year", "top_rated_films",
-                                        "user_activity", "unrated_and_orphan_films")},
+                                        "user_activity", "unrated_and_orphan_films", "heavy_films_approx")},
+    **{n: getattr(streams, n) for n in ("ratings_stream_distribution", "ratings_daily_stream", "measurement_stream_daily")},
+    "ratings_bulk_load": film_etl.ratings_bulk_load,
     **{n: getattr(climate, n) for n in ("precipitation_last_year", "precipitation_summary", "station_count",
                                         "station_activity", "top_station_temperatures", "top_station_tobs_histogram",
                                         "temperature_range_between", "station_monthly_climate",
