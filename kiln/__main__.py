@@ -1,7 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
     python -m kiln plans.ratings:catalogue_rating_distribution /data/tables /data/out/distribution
-    spark-submit --master yarn kiln/__main__.py plans.climate:climate_report /data/tables /data/out/report
+    PYTHONPATH=. spark-submit --master yarn kiln/__main__.py plans.climate:climate_report /data/tables /data/out/report
 
 The job is named as ``<module under kiln>:<function>``; every job function takes
 ``(spark, folder)`` and returns a DataFrame.  ``--param name=value`` passes a keyword
