@@ -57,7 +57,10 @@ def fit_factors(
     Centring makes the regularization pull predictions toward the mean rating rather than
     toward zero.  The mean is one aggregate; the factors come from Spark ML's ALS.
     """
-    checkpoint_root(ratings.sparkSession)
+    spark = ratings.sparkSession
+    checkpoint_root(spark)
+    # One block per core: each iteration solves user and film blocks in parallel tasks.
+    blocks = max(10, spark.sparkContext.defaultParallelism)
     rows = rating_rows(ratings)
     mean = rows.agg(F.avg("rating")).first()[0] or 0.0
     als = ALS(
@@ -69,6 +72,8 @@ def fit_factors(
         ratingCol="centred",
         coldStartStrategy="drop",
         checkpointInterval=5,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         seed=seed,
     )
     model = als.fit(rows.withColumn("centred", F.col("rating") - F.lit(mean)))
