@@ -11,7 +11,8 @@ QUERIES = {
     **{n: getattr(infobox, n) for n in ("infobox_film_filter", "infobox_imdb_ids", "infobox_dedup",
                                         "infobox_funnel_counts", "infobox_key_profile", "infobox_language_counts",
                                         "box_office_list_values", "infobox_field_merge", "release_dates",
-                                        "running_minutes")},
+                                        "running_minutes", "date_format_coverage", "date_unmatched",
+                                        "duration_format_coverage", "duration_unmatched")},
     **{n: getattr(browse, n) for n in ("records_head", "records_tail", "records_slice")},
     **{n: getattr(catalogue, n) for n in ("clean_catalogue", "catalogue_bad_adult", "catalogue_video_counts",
                                           "catalogue_column_profile", "catalogue_duplicate_ids")},
