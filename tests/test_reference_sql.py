@@ -12,7 +12,8 @@ QUERIES = {
                                         "infobox_funnel_counts", "infobox_key_profile", "infobox_language_counts",
                                         "box_office_list_values", "infobox_field_merge", "release_dates",
                                         "running_minutes", "date_format_coverage", "date_unmatched",
-                                        "duration_format_coverage", "duration_unmatched")},
+                                        "duration_format_coverage", "duration_unmatched", "infobox_alt_titles",
+                                        "infobox_sparse_keys")},
     **{n: getattr(browse, n) for n in ("records_head", "records_tail", "records_slice")},
     **{n: getattr(catalogue, n) for n in ("clean_catalogue", "catalogue_bad_adult", "catalogue_video_counts",
                                           "catalogue_column_profile", "catalogue_duplicate_ids")},
