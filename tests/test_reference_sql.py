@@ -19,7 +19,7 @@ QUERIES = {
                                           "catalogue_column_profile", "catalogue_duplicate_ids")},
     **{n: getattr(reconcile, n) for n in ("film_source_matches", "title_disagreements", "release_date_pairs",
                                           "release_date_outliers", "films_missing_wiki_date", "language_comparison",
-                                          "company_pairs")},
+                                          "company_pairs", "runtime_pairs")},
     **{n: getattr(ratings, n) for n in ("rating_counts", "rating_count_pivot", "catalogue_rating_distribution",
                                         "rating_timestamps", "ratings_describe", "rating_histogram",
                                         "film_rating_summary", "ratings_per_year", "top_rated_films",
@@ -36,7 +36,7 @@ QUERIES = {
 NEEDS_CLEAN_CATALOGUE = {
     "clean_catalogue", "catalogue_rating_distribution", "film_source_matches", "title_disagreements",
     "top_rated_films", "unrated_and_orphan_films", "release_date_pairs", "release_date_outliers",
-    "films_missing_wiki_date", "language_comparison", "company_pairs",
+    "films_missing_wiki_date", "language_comparison", "company_pairs", "runtime_pairs",
 }
 
 
