@@ -5,8 +5,8 @@
 
 The job is named as ``<module under kiln>:<function>``; every job function takes
 ``(spark, folder)`` and returns a DataFrame.  ``--param name=value`` passes a keyword
-argument (numbers are converted), and ``--mode`` picks the write mode (default
-``errorifexists``, so an existing output is never replaced by accident).
+argument (numbers are converted), and ``--mode`` picks the write mode: ``errorifexists``
+(default; an existing output is never replaced), ``append`` or ``ignore``.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("folder", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("output", help="where to write the result as Parquet")
     parser.add_argument("--param", action="append", default=[], help="keyword argument name=value")
-    parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite", "append", "ignore"])
+    parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "append", "ignore"])
     args = parser.parse_args(argv)
 
     from kiln.session import build_session

@@ -2,10 +2,11 @@
 
 A streaming aggregation keeps its running values per key in Spark's state store.  Each
 micro-batch emits the keys it changed (``update`` mode), and ``foreachBatch`` writes them
-to ``<state_dir>/changes/batch=<id>``, overwriting that folder if the batch is replayed.
-Offsets, state and the commit log live in ``<state_dir>/checkpoint``, so a stopped run
-resumes from its last committed batch: no input file is read twice and none is skipped,
-and a batch interrupted while writing is rewritten whole under the same id.
+once to ``<state_dir>/changes/batch=<id>``.  Offsets, state and the commit log live in
+``<state_dir>/checkpoint``, so a stopped run resumes from its last committed batch: no
+input file is read twice and none is skipped.  A replayed batch emits the same rows, so
+when its folder already holds committed output (the ``_SUCCESS`` marker) it is kept, and
+nothing is ever deleted.
 
 The current result is the latest emitted row per key, so it is exact whatever the arrival
 order or batch sizes.  Rows that arrive after later dates are simply added to their own
@@ -44,8 +45,17 @@ def run_incremental(
     """
     changes = f"{state_dir}/changes"
 
+    spark = aggregated.sparkSession
+
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes}/{BATCH_COL}={batch_id}")
+        path = f"{changes}/{BATCH_COL}={batch_id}"
+        # A replayed batch emits the same rows, so output that a stopped run committed
+        # is kept as it is rather than written again.
+        if not files.exists(spark, f"{path}/_SUCCESS"):
+            batch.write.mode("append").parquet(path)
+        else:
+            # The batch still runs to completion so its state-store updates commit.
+            batch.write.format("noop").mode("append").save()
         if on_batch is not None:
             on_batch(batch_id)
 
