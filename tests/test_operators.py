@@ -192,3 +192,11 @@ def test_describe_approximate_quartiles_are_values_near_the_exact_ones(spark):
     assert exact["count"] == approx_row["count"] == 1000
     for q in ("p25", "p50", "p75"):
         assert abs(exact[q] - approx_row[q]) <= 1.0
+
+
+def test_synonym_winner_handles_quotes_and_backslashes_in_keys(spark):
+    # Made-up keys with SQL-special characters.
+    df = records_df(spark, [(1, {"it's": 1, "back\\slash": 2}), (2, {"back\\slash": 3}), (3, {})])
+    present, value = R.winner("rec", ["it's", "back\\slash"])
+    got = sorted((r[0], r[1], r[2]) for r in df.select("record_id", present, F.to_json(value)).collect())
+    assert got == [(1, True, "1"), (2, True, "3"), (3, False, None)]
