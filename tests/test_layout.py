@@ -11,7 +11,10 @@ def sources(folder: str):
 
 
 def test_library_and_tests_do_not_import_entry_or_checks():
+    this = pathlib.Path(__file__).resolve()
     for path in sources("kiln") + sources("tests"):
+        if path.resolve() == this:
+            continue
         text = path.read_text(encoding="utf-8")
         assert "import __spark_entry__" not in text, path
         assert "from _checks" not in text and "import _checks" not in text, path
