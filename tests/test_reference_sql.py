@@ -16,7 +16,8 @@ QUERIES = {
                                         "infobox_sparse_keys")},
     **{n: getattr(browse, n) for n in ("records_head", "records_tail", "records_slice")},
     **{n: getattr(catalogue, n) for n in ("clean_catalogue", "catalogue_bad_adult", "catalogue_video_counts",
-                                          "catalogue_column_profile", "catalogue_duplicate_ids")},
+                                          "catalogue_column_profile", "catalogue_duplicate_ids",
+                                          "catalogue_constant_columns")},
     **{n: getattr(reconcile, n) for n in ("film_source_matches", "title_disagreements", "release_date_pairs",
                                           "release_date_outliers", "films_missing_wiki_date", "language_comparison",
                                           "company_pairs", "runtime_pairs")},
@@ -37,6 +38,7 @@ NEEDS_CLEAN_CATALOGUE = {
     "clean_catalogue", "catalogue_rating_distribution", "film_source_matches", "title_disagreements",
     "top_rated_films", "unrated_and_orphan_films", "release_date_pairs", "release_date_outliers",
     "films_missing_wiki_date", "language_comparison", "company_pairs", "runtime_pairs",
+    "catalogue_constant_columns",
 }
 
 
