@@ -22,7 +22,7 @@ from kiln.llm.storage import table, written
 LENGTH = 400
 GRAM = 32
 BLOCK = 32
-PART = ("shared", "whole", "at", "first", "last")
+PART = ("shared", "whole", "place")
 BASE = 0x9E3779B97F4A7C15
 PLACE = (1 << 36) - 1  # low bits of a sort key that hold the position
 
@@ -66,7 +66,7 @@ def parts(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     """The parts of a text, each the neighbouring stretches that are filed under one gram.
 
     Returns the columns of PART: a hash of the bytes that all its stretches share (the
-    gram), a hash of all its bytes, the gram's position, first and last start of a stretch.
+    gram), a hash of all its bytes, and where it lies (see ``_place``).
     """
     n = len(data)
     if n < length:
@@ -82,16 +82,17 @@ def parts(data: bytes, length: int) -> tuple[np.ndarray, ...]:
 
 
 def split(data: bytes, wanted: list[dict], block: int, length: int) -> tuple[np.ndarray, ...]:
-    """Split the ``wanted`` parts (shared, at, first, last) into parts of ``block`` stretches.
+    """Split the ``wanted`` parts (shared, place) into parts of ``block`` stretches.
 
     Blocks are counted from the gram, so they lie alike in every copy.
     """
     hasher, found = Hasher(data), []
     for part in wanted:
-        at = part["at"]
-        number = np.arange((at - part["last"]) // block, (at - part["first"]) // block + 1)
-        nearest = at - number * block  # start of the stretch that holds the gram earliest
-        first, last = np.maximum(nearest - block + 1, part["first"]), np.minimum(nearest, part["last"])
+        begin = part["place"] >> 32
+        at, end = begin + (part["place"] >> 16 & 0xFFFF), begin + (part["place"] & 0xFFFF)
+        number = np.arange((at - end) // block, (at - begin) // block + 1)
+        nearest = at - number * block  # start of the stretch that holds the gram latest
+        first, last = np.maximum(nearest - block + 1, begin), np.minimum(nearest, end)
         inner = hasher.of(nearest, nearest - block + 1 + length) ^ np.uint64(part["shared"] & (1 << 64) - 1)
         found.append(_described(hasher, inner ^ number.astype(np.uint64), np.full(len(number), at), first, last, length))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
@@ -99,25 +100,27 @@ def split(data: bytes, wanted: list[dict], block: int, length: int) -> tuple[np.
 
 def _described(hasher: Hasher, shared, at, first, last, length: int) -> tuple[np.ndarray, ...]:
     # Where the gram lies and how many stretches there are belongs to a part's identity.
-    shape = ((at - first) * (2 * length) + last - first).astype(np.uint64) * np.uint64(BASE)
+    shape = ((at - first) << 16 | last - first).astype(np.uint64) * np.uint64(BASE)
     whole = hasher.of(first, last + length) ^ shape
-    return shared.view(np.int64), whole.view(np.int64), at, first, last
+    return shared.view(np.int64), whole.view(np.int64), _place(first, at, last)
 
 
-def _mapped(rows: DataFrame, extra: list[str], make, result: str, kind: str) -> DataFrame:
-    """Add column ``result``: ``make`` of each text's bytes and of the ``extra`` columns."""
-    keys = ["doc_id", "mark"]
+def _place(first, at, last):
+    """First start of a stretch, and from there the gram and the last start, in one number."""
+    return first << 32 | at - first << 16 | last - first
+
+
+def _mapped(rows: DataFrame, keys: list[str], extra: list[str], make, result: str, kind: str) -> DataFrame:
+    """The ``keys`` and ``result``: ``make`` of each text's bytes and of the ``extra`` columns."""
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 values = [part.column(c).to_pylist() for c in ("data", *extra)]
-                yield pa.record_batch([part.column("doc_id"), part.column("mark"), make(*values)], [*keys, result])
+                yield pa.record_batch([*(part.column(k) for k in keys), make(*values)], [*keys, result])
 
-    types = dict(rows.dtypes)
-    return rows.select(*keys, "data", *extra).mapInArrow(
-        added, f"doc_id {types['doc_id']}, mark bigint, {result} {kind}"
-    )
+    kinds = [f"{k} {t}" for k, t in rows.dtypes if k in keys]
+    return rows.select(*keys, "data", *extra).mapInArrow(added, ", ".join([*kinds, f"{result} {kind}"]))
 
 
 def _listed(found: list[tuple[np.ndarray, ...]]) -> pa.Array:
@@ -127,33 +130,29 @@ def _listed(found: list[tuple[np.ndarray, ...]]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, list(PART)))
 
 
-def _exploded(texts: DataFrame, extra: list[str], make, name: str) -> DataFrame:
+def _exploded(texts: DataFrame, extra: list[str], make) -> DataFrame:
     kind = f"array<struct<{','.join(f'{c}:bigint' for c in PART)}>>"
-    found = _mapped(texts, extra, make, "found", kind)
-    return written(found.select("doc_id", "mark", F.explode("found").alias("p")).select("doc_id", "mark", "p.*"), name)
+    found = _mapped(texts, ["key"], extra, make, "found", kind)
+    return written(found.select("key", F.explode("found").alias("p")).select("key", "p.*"), "parts")
 
 
 def _beside(texts: DataFrame, rows: DataFrame, column: str, how: str) -> DataFrame:
-    """``texts`` with the structs in ``rows`` of the same text as a list in ``column``."""
-    listed = rows.groupBy(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark")).agg(
-        F.collect_list(F.struct(*[c for c in rows.columns if c not in ("doc_id", "mark")])).alias(column)
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark"))
-    return texts.join(listed, same, how).select("doc_id", "mark", "data", column)
+    """``texts`` with the structs in ``rows`` of the same key as a list in ``column``."""
+    fields = F.struct(*[c for c in rows.columns if c != "key"])
+    return texts.join(rows.groupBy("key").agg(F.collect_list(fields).alias(column)), "key", how)
 
 
-def _settle(found: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
-    """The spans of parts that occur twice, and one copy of each part that remains in doubt."""
-    place = F.struct("doc_id", "mark", "at", "first", "last")
-    kinds = written(found.groupBy("shared", "whole").agg(F.count("*").alias("copies"), F.min(place).alias("one")), "part-kinds")
-    twice = kinds.where("copies > 1").select("shared", "whole")
+def _repeated(found: DataFrame) -> DataFrame:
+    """Key and place of the parts that occur twice."""
+    twice = found.groupBy("whole").count().where("count > 1").select("whole")
+    return found.join(twice, "whole", "left_semi").select("key", "place")
+
+
+def _doubtful(found: DataFrame) -> DataFrame:
+    """One copy of each part that shares a gram with a different part."""
+    kinds = written(found.groupBy("whole").agg(F.min(F.struct("shared", "key", "place")).alias("one")).select("one.*"), "part-kinds")
     several = kinds.groupBy("shared").count().where("count > 1").select("shared")
-    return (
-        found.join(twice, ["shared", "whole"], "left_semi").select(
-            "doc_id", "mark", F.col("first").alias("start"), (F.col("last") + length).alias("end")
-        ),
-        kinds.join(several, "shared", "left_semi").select("shared", "one.*"),
-    )
+    return kinds.join(several, "shared", "left_semi")
 
 
 def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -162,21 +161,22 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Returns doc_id, n_bytes, removed (sorted spans of byte positions, end exclusive) and kept
     (the other bytes, in order; binary, since a cut may split a character).  Strings are
     judged on the input, may overlap, and do not cross documents; null counts as the empty
-    text; repeated rows repeat each other.  ``length`` is at least 1.
+    text; repeated rows repeat each other.  ``length`` is 1 to 65,535.
     """
     data = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    texts = docs.select("doc_id", data.alias("data")).withColumn("mark", F.xxhash64("data"))
-    found = _exploded(texts, [], lambda data: _listed([parts(d, length) for d in data]), "parts")
-    spans, doubtful = _settle(found, length)
-    searched = texts
+    texts = docs.select("doc_id", data.alias("data")).withColumn("key", F.xxhash64("doc_id", "data"))
+    found = _exploded(texts, [], lambda data: _listed([parts(d, length) for d in data]))
+    places, searched = _repeated(found), texts
     for block in (min(BLOCK, length), 1):
 
         def make(data: list[bytes], wanted: list[list[dict]], block: int = block) -> pa.Array:
             return _listed([split(d, w, block, length) for d, w in zip(data, wanted, strict=True)])
 
-        holding = written(_beside(searched, doubtful, "wanted", "inner"), "doubtful-texts")
-        repeated, doubtful = _settle(_exploded(holding, ["wanted"], make, "parts"), length)
-        spans, searched = spans.union(repeated), holding.select("doc_id", "mark", "data")
+        holding = written(_beside(searched, _doubtful(found), "wanted", "inner"), "doubtful-texts")
+        found = _exploded(holding, ["wanted"], make)
+        places, searched = places.union(_repeated(found)), holding.select("key", "data")
+    first = F.shiftright("place", 32)
+    spans = places.select("key", first.alias("start"), (first + F.col("place").bitwiseAND(F.lit(0xFFFF)) + length).alias("end"))
     fields = {"n_bytes": pa.int64(), "removed": pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), "kept": pa.binary()}
 
     def cut(data: list[bytes], cuts: list[list[dict] | None]) -> pa.Array:
@@ -194,7 +194,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return pa.array(rows, pa.struct(fields))
 
     kind = "struct<n_bytes:bigint,removed:array<struct<start:bigint,end:bigint>>,kept:binary>"
-    return _mapped(_beside(texts, spans, "cuts", "left"), ["cuts"], cut, "cut", kind).select("doc_id", "cut.*")
+    return _mapped(_beside(texts, spans, "cuts", "left"), ["doc_id"], ["cuts"], cut, "cut", kind).select("doc_id", "cut.*")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
