@@ -24,7 +24,7 @@ from kiln.llm.storage import table, written
 CAPACITY = 2048
 STEP = 8  # lengths are rounded up to a multiple of this
 END_OF_TEXT = 1
-KNOWN_WORDS = 400_000  # words whose ids a task remembers
+KNOWN_WORDS = 250_000  # words whose ids a task remembers
 GAP = "\x01"  # set between words that are encoded together; has a token of its own
 SHARES = 1024  # parts in which the pieces of a class are ranked
 
@@ -49,13 +49,13 @@ class WordIds(dict):
         return np.array(self._encode(word), "<u4").tobytes()
 
     def learn(self, words: set[str]) -> None:
-        """Encode the new ones of ``words`` in one go."""
+        """Encode the new ones of ``words``, many at a time."""
         if len(self) > KNOWN_WORDS:
             self.clear()
         new = [w for w in words if w not in self and GAP not in w]
-        if new:
-            ids = np.array(self._encode(f" {GAP} ".join(new)), "<u4")
-            for word, part in zip(new, np.split(ids, np.flatnonzero(ids == self.gap)), strict=True):
+        for some in (new[i : i + 5000] for i in range(0, len(new), 5000)):
+            ids = np.array(self._encode(f" {GAP} ".join(some)), "<u4")
+            for word, part in zip(some, np.split(ids, np.flatnonzero(ids == self.gap)), strict=True):
                 self[word] = part[part != self.gap].tobytes()
 
     def of(self, words: list[str]) -> np.ndarray:

@@ -48,8 +48,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         where, sign = index_vectors()
         total = np.zeros(ROWS * SIZE)
-        for batch in batches:
-            lists = batch.column("tokens")
+        for lists in (b.column("tokens").slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
             ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
             text = np.repeat(np.arange(len(lists)), np.diff(ends))
             ids = ids[ends[0] : ends[-1]]
