@@ -63,8 +63,8 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, int, bool, bool]] = []  # element, aside, article, unread, link
-        self.state = (False, 0, False, False)
+        self.open: list[tuple[str, int, int, bool, bool]] = []  # element, and the state around it
+        self.state = (0, 0, False, False)  # aside (1: in a form only), article, unread, link
         self.articles = 0
         self.parts: list[str] = []
         self.linked = 0
@@ -72,7 +72,7 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(text, self.linked, self.state[1], self.state[0]))
+            self.blocks.append(Block(text, self.linked, self.state[1], self.state[0] > 0))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -85,10 +85,10 @@ class _Blocks(HTMLParser):
         aside, article, unread, link = self.state
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
         if tag != "body" and (tag in ASIDE or ASIDE_NAMES.search(names) or (tag == "header" and not article)):
-            aside = True
-        elif tag in CONTENT and (not aside or all(e[0] == "form" for e in self.open if e[0] in ASIDE or e[1])):
+            aside = max(aside, 1 if tag == "form" else 2)
+        elif tag in CONTENT and aside < 2:  # some sites put the whole page into a form
             self.articles += not article
-            aside, article = False, article or self.articles
+            aside, article = 0, article or self.articles
         self.open.append((tag, *self.state))
         self.state = (aside, article, unread or tag in UNREAD, link or tag == "a")
 
@@ -157,8 +157,7 @@ def main_text(html: str) -> str:
     parser.close()
     parser.end_block()
     blocks = parser.blocks
-    if any(b.within and not b.aside for b in blocks):
-        blocks = [b for b in blocks if b.within]
+    blocks = [b for b in blocks if b.within and not b.aside] or blocks
     kept = second_pass(blocks, [first_pass(b) for b in blocks])
     return "\n\n".join(b.text for b, keep in zip(blocks, kept, strict=True) if keep)
 
