@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGRAL_TYPES = ("tinyint", "smallint", "int", "bigint")
+FRACTIONAL_TYPES = ("float", "double")
+
+# Spark also reads texts such as "1.5d" and "NaN" as numbers; these jobs do not.
+PLAIN_NUMBER = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def to_flag(c: Column, true_value: str = "True") -> Column:
@@ -15,6 +19,8 @@ def to_flag(c: Column, true_value: str = "True") -> Column:
 
 def cast_lenient(c: Column, data_type: str) -> Column:
     """Convert text to ``data_type``; text that is not a valid value becomes NULL."""
+    if data_type in FRACTIONAL_TYPES:
+        return F.when(c.rlike(PLAIN_NUMBER), c.try_cast(data_type))
     return c.try_cast(data_type)
 
 
@@ -31,7 +37,7 @@ def cast_strict(c: Column, data_type: str, name: str, allow_null: bool = True) -
     Integer types accept a whole number with a zero fraction such as ``"12.0"``.  With
     ``allow_null=False`` a NULL input fails the job as well.
     """
-    converted = cast_lenient_integral(c, data_type) if data_type in INTEGRAL_TYPES else c.try_cast(data_type)
+    converted = cast_lenient_integral(c, data_type) if data_type in INTEGRAL_TYPES else cast_lenient(c, data_type)
     bad = c.isNotNull() & converted.isNull()
     result = F.when(bad, F.raise_error(F.concat(F.lit(f"invalid {data_type} in column {name}: "), c)))
     if not allow_null:

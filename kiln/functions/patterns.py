@@ -23,8 +23,8 @@ CITATION = UNICODE + r"\[\d+\]\s*"
 MONEY_FORM_ONE = r"\$\s*\d+\.?\d*\s*[mb]illi?on"
 # Form two: digit groups such as "$1,234,567" not followed by " million"/" billion".
 MONEY_FORM_TWO = r"\$\s*\d{1,3}(?:[,\.]\d{3})+(?!\s[mb]illion)"
-MONEY_MILLION = r"\$\s*\d+\.?\d*\s*milli?on"
-MONEY_BILLION = r"\$\s*\d+\.?\d*\s*billi?on"
+# Either form, with the number and the unit's first letter, or the grouped number, as groups.
+MONEY_AMOUNT = r"\$\s*(?:(\d+\.?\d*)\s*([mb])illi?on|(\d{1,3}(?:[,\.]\d{3})+)(?!\s[mb]illion))"
 
 # The twelve full English month names, in calendar order.
 MONTHS = (
@@ -44,7 +44,7 @@ DATE_FORMS = (DATE_FORM_ONE, DATE_FORM_TWO, DATE_FORM_THREE, DATE_FORM_FOUR)
 DURATION = r"(\d+)\s*ho?u?r?s?\s*(\d*)|(\d+)\s*m"
 
 # Running-time probes used when profiling the raw texts.
-DURATION_MINUTES_ONLY = r"^\d*\s*minutes$"
+DURATION_MINUTES_ONLY = r"\A\d*\s*minutes\z"
 DURATION_STARTS_MINUTES = r"^\d*\s*m"
 
 # Record keys.  A film record must hold one of the director keys and the link key, and

@@ -42,18 +42,13 @@ def money_form_two(text: Column) -> Column:
 def parse_dollars(text: Column) -> Column:
     """Dollars in free text, after range collapsing and any citation removal.
 
-    The leftmost amount of either form counts.  Millions and billions scale the number;
-    a digit-grouped amount drops ``$``, whitespace and commas (not dots) and is read as a
-    number, NULL when that is not a valid number.  No amount gives NULL.
+    The leftmost amount counts: a number of millions or billions, or a digit-grouped number.
+    A grouped number is read without its commas, but with its dots; NULL when that is not a
+    valid number.  No amount gives NULL.
     """
-    amount = F.regexp_substr(text, F.lit(_IGNORE_CASE + "(?:" + P.MONEY_FORM_ONE + "|" + P.MONEY_FORM_TWO + ")"))
-    number = F.regexp_replace(amount, P.UNICODE + r"[\$\s]|[a-zA-Z]", "").try_cast("double")
-    grouped = F.regexp_replace(amount, P.UNICODE + r"[\$\s,]", "").try_cast("double")
-    return (
-        F.when(amount.rlike("^" + _IGNORE_CASE + P.MONEY_MILLION), number * F.lit(1e6))
-        .when(amount.rlike("^" + _IGNORE_CASE + P.MONEY_BILLION), number * F.lit(1e9))
-        .when(amount.isNotNull(), grouped)
-    )
+    scaled, unit, grouped = (F.regexp_extract(text, _IGNORE_CASE + P.MONEY_AMOUNT, i) for i in (1, 2, 3))
+    scale = F.when(F.lower(unit) == "m", 1e6).when(F.lower(unit) == "b", 1e9)
+    return F.coalesce(scaled.try_cast("double") * scale, F.replace(grouped, F.lit(",")).try_cast("double"))
 
 
 def box_office_dollars(text: Column) -> Column:

@@ -1,6 +1,6 @@
 """Approximate aggregates for very large rating sets.
 
-All three are single aggregations with mergeable sketches (HyperLogLog++, Greenwald-Khanna
+All three are single aggregations with mergeable sketches (HyperLogLog, Greenwald-Khanna
 quantile summaries) or plain counts, combined map-side, so a film that holds a large share
 of the rows never needs its values gathered in one place.
 """
@@ -10,16 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation.  1% keeps a per-key error bound of 5% at five
-# standard deviations.
-DISTINCT_RSD = 0.01
+# A distinct-count sketch has up to 2 ** DISTINCT_SIZE registers, for a standard error of
+# 0.8%.  It starts as a short exact list and grows only for keys with many values.
+DISTINCT_SIZE = 14
 # Quantile summary accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
 
-def distinct_estimate(df: DataFrame, key: str, c: str, name: str = "estimate", rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_estimate(df: DataFrame, key: str, c: str, name: str = "estimate", size: int = DISTINCT_SIZE) -> DataFrame:
     """Estimated number of distinct non-NULL ``c`` per non-NULL ``key``."""
-    return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.approx_count_distinct(c, rsd).alias(name))
+    return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.hll_sketch_estimate(F.hll_sketch_agg(c, size)).alias(name))
 
 
 def median_estimate(

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 
 def where_missing(df: DataFrame, c: str, blank: bool = False) -> DataFrame:
-    """Rows whose ``c`` is NULL, or with ``blank`` also an empty or all-whitespace text."""
+    """Rows whose ``c`` is NULL, or with ``blank`` also an empty text."""
     cond = F.col(c).isNull()
     if blank:
-        cond = cond | (F.trim(F.col(c).cast("string")) == F.lit(""))
+        cond = cond | (F.col(c).cast("string") == F.lit(""))
     return df.filter(cond)
 
 

@@ -150,9 +150,12 @@ def first_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
 
 
 def key_presence(df: DataFrame, rec: str = "rec") -> DataFrame:
-    """One row per (record, key): ``key`` and whether it holds a value other than JSON null."""
-    return df.select(F.explode(F.col(rec)).alias("key", "value")).select(
-        "key", V.present_value(F.col("value")).alias("has_value")
+    """One row per (record, key): ``key`` and whether it holds a value other than JSON null.
+
+    A key written twice in one record counts once, with its first value.
+    """
+    return df.select(F.explode(F.array_distinct(F.map_keys(F.col(rec)))).alias("key"), F.col(rec).alias("rec")).select(
+        "key", V.present_value(F.col("rec")[F.col("key")]).alias("has_value")
     )
 
 

@@ -15,6 +15,7 @@ query functions at the bottom read the ``wiki_films`` table of a folder and run
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -146,7 +147,7 @@ def field_profile(surv: DataFrame) -> DataFrame:
 @lru_cache(maxsize=None)
 def _profile_entries() -> Column:
     """Per survivor, an array of ``(field, present, has)`` entries for the field profile."""
-    skip = F.array(*[F.lit(k) for k in sorted({k for c in P.FIELD_SYNONYMS.values() for k in c} | set(P.ALT_TITLE_KEYS))])
+    skip = F.array(*[F.lit(k) for k in sorted({k for c in P.FIELD_SYNONYMS.values() for k in c} | {*P.ALT_TITLE_KEYS, "alt_titles", "imdb_id"})])
     plain = F.transform(
         F.map_entries(F.col("rec")),
         lambda e: F.struct(
@@ -177,19 +178,19 @@ def clean_infobox_table(records: DataFrame) -> DataFrame:
     replaced by parsed ``box_office``, ``budget`` (dollars), ``release_date`` (date) and
     ``running_time`` (minutes) columns, which are always present.  Plain-text fields stay
     strings, ``year`` is a number, ``alt_titles`` a map and every other field an
-    ``array<string>`` (a lone string becomes one element).
+    ``array<string>`` (a lone string becomes one element).  A field whose name differs from
+    an earlier column's only by case gets a suffix: ``starring#2``.
     """
     profile_rows = field_profile(survivors(records)).filter("kept").select("field").collect()
     kept = sorted(r["field"] for r in profile_rows)
     cols = [F.col("record_id"), F.col("imdb_id")]
-    seen = {"record_id", "imdb_id"}
+    seen = Counter(["record_id", "imdb_id", *PARSED_FROM])
     for field in kept:
         if field in ("imdb_id",) or field in PARSED_FROM.values():
             continue
-        if field.lower() in seen:
-            continue
-        seen.add(field.lower())
-        cols.append(_typed_field(field))
+        seen[field.lower()] += 1
+        number = seen[field.lower()]
+        cols.append(_typed_field(field).alias(field if number == 1 else f"{field}#{number}"))
     return parsed_fields(survivors(records)).select(*cols, *PARSED_FROM.keys())
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.functions import casts
+from kiln.functions import variant as V
 from kiln.operators import clean, pivot, profile
 from kiln.plans import catalogue as cat
 from kiln.plans import infobox as ib
@@ -129,6 +131,15 @@ def title_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def films_missing_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched pairs without a catalogue title, with the infobox title that could replace it."""
+    records = ib.survivors(ib.records_of(tables.wiki_films(spark, folder)))
+    wiki = records.select("record_id", "imdb_id", V.string_value(F.col("rec")["title"]).alias("title_wiki"))
+    catalogue = clean.where_missing(tables.film_catalog(spark, folder).filter("adult = 'False'"), "title", blank=True)
+    untitled = catalogue.select("imdb_id", casts.cast_lenient_integral(F.col("id")).alias("kaggle_id"))
+    return match_sources(wiki, untitled).select("record_id", "kaggle_id", "imdb_id", "title_wiki")
+
+
 def release_date_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Matched pairs with a recent infobox date against an old catalogue date."""
     pairs = source_pairs(spark, folder)
@@ -184,6 +195,12 @@ def reconcile_films(spark: SparkSession, folder: str) -> DataFrame:
     return build_films(wiki, cat.clean_catalogue(spark, folder))
 
 
+def films_without_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """The reconciled film table without pairs of a recent infobox and an old catalogue date."""
+    wiki = ib.clean_infobox_table(ib.records_of(tables.wiki_films(spark, folder)))
+    return build_films(wiki, cat.clean_catalogue(spark, folder), drop_outliers=True)
+
+
 def films_with_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The reconciled film table with each film's count of ratings per rating value."""
     return films_with_rating_counts(reconcile_films(spark, folder), tables.ratings(spark, folder))

@@ -182,7 +182,7 @@ def test_global_rank_matches_a_sort_for_any_partitioning(spark):
 def test_where_missing(spark):
     df = spark.createDataFrame([("a",), ("",), ("  ",), (None,)], "t string")
     assert clean.where_missing(df, "t").count() == 1
-    assert clean.where_missing(df, "t", blank=True).count() == 3
+    assert clean.where_missing(df, "t", blank=True).count() == 2  # spaces are text
 
 
 def test_describe_approximate_quartiles_are_values_near_the_exact_ones(spark):
