@@ -46,7 +46,10 @@ class Walk:
         # Each bit samples the step with the smallest random number.  The step changes only
         # where a longer text brings a smaller number, so texts of similar length sample
         # mostly the same steps.
-        self.steps = [self._records(rng) for _ in range(BITS)]
+        steps = [self._records(rng) for _ in range(BITS)]
+        self.steps = np.full((BITS, max(map(len, steps))), 2 * LONGEST)
+        for row, own in zip(self.steps, steps, strict=True):
+            row[: len(own)] = np.minimum(own, 2 * LONGEST)
 
     @staticmethod
     def _records(rng: np.random.Generator) -> np.ndarray:
@@ -65,7 +68,7 @@ class Walk:
     def print_of(self, kinds: np.ndarray, entered: np.ndarray) -> bytes:
         if not len(kinds):
             return bytes(BITS // 8)
-        sampled = np.array([s[np.searchsorted(s, 2 * len(kinds)) - 1] for s in self.steps])
+        sampled = self.steps[np.arange(BITS), (self.steps < 2 * len(kinds)).sum(1) - 1]
         seen = np.minimum(np.searchsorted(entered, sampled, "right") - 1, len(kinds) - 1)
         return np.packbits(self.bits[np.arange(BITS), kinds[seen]]).tobytes()
 
