@@ -10,11 +10,13 @@ piece finds its place by its rank within its class.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -24,39 +26,60 @@ from kiln.llm.storage import table, written
 CAPACITY = 2048
 STEP = 8  # lengths are rounded up to a multiple of this
 END_OF_TEXT = 1
-KNOWN_WORDS = 250_000  # words whose ids a task remembers
-GAP = "\x01"  # set between words that are encoded together; has a token of its own
+KNOWN_WORDS = 400_000  # words whose ids a task remembers
+SPACE_BYTE = "\u0120"  # how byte-level tokenizers spell a space
+WHITE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 SHARES = 1024  # parts in which the pieces of a class are ranked
 
 
+def split_words(text: str) -> list[str]:
+    """The words between white space.  Unlike ``str.split``, keeps the separators U+001C to U+001F, which have tokens."""
+    if any(c in text for c in "\x1c\x1d\x1e\x1f"):
+        return [w for w in WHITE.split(text) if w]
+    return text.split()
+
+
 class WordIds(dict):
     """Token ids of white-space separated words, as bytes.
 
-    For tokenizers that split at white space and drop it, so that a text's ids are those of
-    its words.  Each word is encoded once.
+    For tokenizers that drop white space, then split by a pattern and encode each piece by
+    itself, so that a text's ids are those of its words' pieces.  Each piece is encoded once.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.gap = self._encode(GAP)[0]
-
-    def _encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        split = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]
+        self.split = regex.compile(split["pattern"]["Regex"]).findall
+        self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.pieces: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        return np.array(self._encode(word), "<u4").tobytes()
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def learn(self, words: set[str]) -> None:
-        """Encode the new ones of ``words``, many at a time."""
+        """Encode the new ones of ``words``.  Those with special tokens or unprintable characters inside are left to be encoded whole."""
         if len(self) > KNOWN_WORDS:
             self.clear()
-        new = [w for w in words if w not in self and GAP not in w]
-        for some in (new[i : i + 5000] for i in range(0, len(new), 5000)):
-            ids = np.array(self._encode(f" {GAP} ".join(some)), "<u4")
-            for word, part in zip(some, np.split(ids, np.flatnonzero(ids == self.gap)), strict=True):
-                self[word] = part[part != self.gap].tobytes()
+            self.pieces.clear()
+        new = [w for w in words if w not in self and w.isprintable()]
+        for token in self.special:
+            if token in " ".join(new):
+                new = [w for w in new if token not in w]
+        if not new:
+            return
+        normal = self.tokenizer.normalizer.normalize_str(" ".join(new)).split(" ")
+        split = [[w] if w.isalpha() else self.split(w) for w in normal]
+        pieces = [p for p in {p for ps in split for p in ps} if p not in self.pieces]
+        if pieces:
+            spelled = self.bytes.pre_tokenize_str(" ".join(pieces))[0][0].split(SPACE_BYTE)
+            encode = self.tokenizer.model.tokenize
+            for piece, letters in zip(pieces, spelled, strict=True):
+                self.pieces[piece] = np.array([t.id for t in encode(letters)], "<u4").tobytes()
+        for word, ps in zip(new, split, strict=True):
+            self[word] = self.pieces[ps[0]] if len(ps) == 1 else b"".join(map(self.pieces.__getitem__, ps))
 
     def of(self, words: list[str]) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4")
@@ -73,7 +96,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end:
         known = WordIds(tokenizer)
         for batch in batches:
             for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                words = [(t or "").split() for t in part.column("text").to_pylist()]
+                words = [split_words(t or "") for t in part.column("text").to_pylist()]
                 known.learn({w for ws in words for w in ws})
                 rows = []
                 for doc_id, ws in zip(part.column("doc_id").to_pylist(), words, strict=True):

@@ -112,6 +112,17 @@ def test_packing_is_an_exact_round_trip(spark):
     assert packing.pack(pieces.limit(0)).count() == 0
 
 
+def test_word_ids_are_those_of_the_whole_text():
+    known = packing.WordIds(packing.word_tokenizer())
+    rng = random.Random(4)
+    parts = ["'s", "'", "Don", "ab", "Σ", "e\u0301", "İ", "²", "7", "!?", "中", " ", "\n", "\x1c", "\x01", "\u200b", "\u0120", "\u088f", "<|endoftext|>"]
+    for _ in range(2000):
+        text = "".join(rng.choices(parts, k=rng.randrange(9)))
+        words = packing.split_words(text)
+        known.learn(set(words))
+        assert known.of(words).tolist() == known.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_plan_holds_every_piece_and_wastes_little():
     # Mostly short pieces: of long ones no two fit together, which no plan can help.
     counts = np.random.default_rng(5).integers(0, 500, 64) * np.arange(64, 0, -1) // 64
