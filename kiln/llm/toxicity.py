@@ -109,10 +109,10 @@ def toxicity(docs: DataFrame, labelled: DataFrame, categories: Sequence[str]) ->
     and empty texts get the probability of a text without words; without labelled rows
     every probability is near 0.
     """
-    sample = labelled.select(distinct_words(F.col("text")).alias("words"), *categories).toPandas()
-    sizes = [len(w) for w in sample["words"]]
-    known = Texts(np.concatenate([np.zeros(0, np.int64), *sample["words"]]).astype(np.int64), np.r_[0, np.cumsum(sizes, dtype=int)])
-    chain = fit_chain(known, sample[list(categories)].to_numpy(float))
+    sample = labelled.select(distinct_words(F.col("text")).alias("words"), *categories).toArrow()
+    known = _texts(sample["words"].combine_chunks())
+    labels = np.column_stack([sample[c].to_numpy().astype(float) for c in categories])
+    chain = fit_chain(known, labels)
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
