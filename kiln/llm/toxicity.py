@@ -21,7 +21,7 @@ from kiln.llm.storage import table
 WORDS = 128  # words a model uses: those most associated with its category
 MIN_TEXTS = 3  # texts a word must occur in
 FOLDS = 4
-TOXIC = 0.5
+TOXIC = 0.3  # by cross-validation finds more than 0.5 does, with as few false alarms
 
 
 def distinct_words(text: Column) -> Column:
