@@ -39,10 +39,10 @@ def pattern_coverage(
     """How many values of ``c`` pass each named test, with the number of values.
 
     One aggregation computes every test; the result has one row per test (and group).
+    NULLs are not counted; a group of NULLs only is reported with zero counts.
     """
     aggs = [F.count_if(fn(F.col(c))).alias(f"m{i}") for i, fn in enumerate(tests.values())]
-    grouped = df.filter(F.col(c).isNotNull())
-    agg = (grouped.groupBy(*by) if by else grouped).agg(F.count(F.lit(1)).alias("values"), *aggs)
+    agg = (df.groupBy(*by) if by else df).agg(F.count(c).alias("values"), *aggs)
     stack = F.explode(
         F.array(*[F.struct(F.lit(k).alias(name), F.col(f"m{i}").alias("matches")) for i, k in enumerate(tests)])
     ).alias("t")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kiln.plans import catalogue as cat
 from kiln.plans import infobox as ib
 from kiln.plans import reconcile as rec
-from kiln.session import fresh_work_path
+from kiln.session import fresh_work_path, work_path
 from kiln.sources import files, sinks, tables
 
 RATINGS_COLUMNS = ("userId", "movieId", "rating", "timestamp")
@@ -25,9 +25,8 @@ def bulk_load_ratings(
     load_id: str,
     checkpoint: str,
     max_files_per_trigger: int | None = files.DEFAULT_FILES_PER_BATCH,
-    on_batch=None,
 ) -> int:
-    """Append every raw ratings row unchanged to ``target``; returns the rows this run wrote.
+    """Append every raw ratings row unchanged to ``target``; returns the rows of this load.
 
     The ratings are read as a stream, file by file, so a stopped load restarted with the
     same ``load_id`` and ``checkpoint`` continues where it stopped and the finished target
@@ -35,7 +34,7 @@ def bulk_load_ratings(
     seconds.
     """
     stream = files.read_table_stream(spark, folder, "ratings", max_files_per_trigger)
-    return sinks.restartable_append(stream.select(*RATINGS_COLUMNS), target, load_id, checkpoint, on_batch)
+    return sinks.restartable_append(stream.select(*RATINGS_COLUMNS), target, load_id, checkpoint)
 
 
 def run_film_pipeline(spark: SparkSession, folder: str, target: str, load_id: str | None = None) -> DataFrame:
@@ -70,7 +69,10 @@ def film_etl(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ratings_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the raw ratings into a new target table; one row with the rows loaded."""
-    target = fresh_work_path(spark, "ratings_load")
+    """Load the raw ratings into a table of their own; one row with the rows loaded.
+
+    A call after a stop goes on with the same load; a rewritten source starts a new one.
+    """
+    target = work_path(spark, f"ratings_load-{files.table_version(spark, folder, 'ratings')}")
     loaded = bulk_load_ratings(spark, folder, f"{target}/ratings", "initial", f"{target}/_checkpoint")
     return spark.range(1).select(F.lit(loaded).cast("bigint").alias("rows_loaded"))

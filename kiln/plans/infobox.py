@@ -327,18 +327,22 @@ def running_minutes(spark: SparkSession, folder: str) -> DataFrame:
     return vals.select("record_id", T.parse_running_minutes(F.col("value")).alias("running_time"))
 
 
+MONEY_FIELDS = ("Box office", "Budget")
+
+
 def _money_values(spark: SparkSession, folder: str) -> DataFrame:
     recs = survivors(_records(spark, folder))
     parts = [
         recs.select("record_id", F.lit(field).alias("field"), field_text(field).alias("value"))
-        for field in ("Box office", "Budget")
+        for field in MONEY_FIELDS
     ]
     return parts[0].unionByName(parts[1]).filter(F.col("value").isNotNull())
 
 
 def money_format_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Per money field: how many texts contain each money form."""
-    vals = _money_values(spark, folder)
+    """Per money field: how many texts contain each money form; zero for a field without texts."""
+    fields = spark.createDataFrame([(None, f, None) for f in MONEY_FIELDS], "record_id bigint, field string, value string")
+    vals = _money_values(spark, folder).unionByName(fields)
     return profile.pattern_coverage(
         vals,
         "value",

@@ -44,7 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    # The context's own checkpoint folder is new in every session, the configured one lasts.
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(

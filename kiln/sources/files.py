@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kiln.sources import tables
 
@@ -68,3 +69,13 @@ def read_table_stream(
     if is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
+def table_version(spark: SparkSession, folder: str, name: str) -> str:
+    """A tag that stays while files are added to a table and changes when it is rewritten.
+
+    Made from the table's oldest file and its time of writing; only file names are read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{folder.rstrip('/')}/{name}.parquet")
+    oldest = F.min(F.struct("modificationTime", "path"))
+    return files.agg(F.substring(F.sha2(oldest.cast("string"), 256), 1, 12)).first()[0] or "empty"

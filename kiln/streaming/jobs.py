@@ -9,8 +9,6 @@ so a busy day never concentrates its users in one task.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,26 +93,26 @@ def measurement_daily_job(spark: SparkSession, folder: str, state_dir: str, max_
     return daily_network(current_state(spark, state_dir, ["date", "station"], DATE_STATION_STATE))
 
 
-def _state_dir(spark: SparkSession, job: str, folder: str) -> str:
-    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, "streams", f"{job}-{tag}")
+def _state_dir(spark: SparkSession, job: str, folder: str, table: str) -> str:
+    return work_path(spark, "streams", f"{job}-{files.table_version(spark, folder, table)}")
 
 
 # ---------------------------------------------------------------- queries over a folder
-# Progress is kept per job and source folder under the session's checkpoint folder, so a
-# repeated or restarted call continues where the last one stopped.
+# Progress is kept per job and source table under the configured checkpoint folder, so a
+# repeated call continues where the last one stopped, also in a new session.  A table that
+# was rewritten starts afresh.
 
 
 def ratings_stream_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Per-film rating totals maintained from the ratings stream."""
-    return ratings_distribution_job(spark, folder, _state_dir(spark, "ratings_distribution", folder))
+    return ratings_distribution_job(spark, folder, _state_dir(spark, "ratings_distribution", folder, "ratings"))
 
 
 def ratings_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings and distinct raters per UTC day, maintained from the ratings stream."""
-    return ratings_daily_job(spark, folder, _state_dir(spark, "ratings_daily", folder))
+    return ratings_daily_job(spark, folder, _state_dir(spark, "ratings_daily", folder, "ratings"))
 
 
 def measurement_stream_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily network summary maintained from the station readings stream."""
-    return measurement_daily_job(spark, folder, _state_dir(spark, "measurement_daily", folder))
+    return measurement_daily_job(spark, folder, _state_dir(spark, "measurement_daily", folder, "measurement"))

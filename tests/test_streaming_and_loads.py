@@ -1,6 +1,9 @@
 """Incremental jobs and loads: results equal the batch answer, also after a stop mid-run."""
 
 import os
+import shutil
+import subprocess
+import sys
 import tempfile
 
 import pytest
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 from compare import norm
 from kiln.plans import film_etl, reconcile
 from kiln.plans.ratings import utc_day
-from kiln.sources import sinks
+from kiln.sources import files, sinks
 from kiln.streaming import jobs
 
 PIECES = 5
@@ -94,23 +97,59 @@ def test_stream_in_one_go_equals_batch(spark, split_folder):
     assert as_set(got, ["movieId"]) == as_set(batch_film_totals(spark, split_folder), ["movieId"])
 
 
-def test_bulk_load_restarts_without_loss_or_duplicates(spark, split_folder):
+def test_bulk_load_restarts_without_loss_or_duplicates(spark, odd):
     work = tempfile.mkdtemp(prefix="kiln-load-")
-    target, ckpt = f"{work}/ratings", f"{work}/checkpoint"
-    source = spark.read.parquet(os.path.join(split_folder, "ratings.parquet"))
+    target, ckpt, table = f"{work}/ratings", f"{work}/checkpoint", f"{work}/source/ratings.parquet"
+    first, second = spark.read.parquet(os.path.join(odd, "ratings.parquet")).randomSplit([0.6, 0.4], seed=5)
+    first.repartition(3).write.parquet(table)
+    early = film_etl.bulk_load_ratings(spark, f"{work}/source", target, "run", ckpt, max_files_per_trigger=1)
+    assert early == spark.read.parquet(table).count()
+    # A stopped run can leave a whole data file that was never recorded as complete.
+    part = next(f for f in os.listdir(f"{target}/load-run") if f.endswith(".parquet"))
+    shutil.copy(f"{target}/load-run/{part}", f"{target}/load-run/part-left-behind.parquet")
+    second.repartition(2).write.mode("append").parquet(table)
+    source = spark.read.parquet(table)
     total = source.count()
-    with pytest.raises(Exception, match="stopped at batch 1"):
-        film_etl.bulk_load_ratings(spark, split_folder, target, "run", ckpt, max_files_per_trigger=1, on_batch=stop_at(1))
-    loaded = film_etl.bulk_load_ratings(spark, split_folder, target, "run", ckpt, max_files_per_trigger=1)
-    assert 0 < loaded < total
+    assert film_etl.bulk_load_ratings(spark, f"{work}/source", target, "run", ckpt, max_files_per_trigger=1) == total
     result = sinks.read_loaded(spark, target)
     assert result.columns == ["userId", "movieId", "rating", "timestamp"]
     assert result.exceptAll(source).count() == 0 and source.exceptAll(result).count() == 0
     # A second, separate load appends the rows again.
-    assert film_etl.bulk_load_ratings(spark, split_folder, target, "second", f"{work}/checkpoint2") == total
+    assert film_etl.bulk_load_ratings(spark, f"{work}/source", target, "second", f"{work}/checkpoint2") == total
     assert sinks.read_loaded(spark, target).count() == 2 * total
 
 
+def test_table_version_changes_when_a_table_is_rewritten(spark):
+    folder = tempfile.mkdtemp(prefix="kiln-version-")
+    spark.range(5).write.parquet(f"{folder}/t.parquet")
+    before = files.table_version(spark, folder, "t")
+    spark.range(5).write.mode("append").parquet(f"{folder}/t.parquet")
+    assert files.table_version(spark, folder, "t") == before
+    spark.range(5).write.mode("overwrite").parquet(f"{folder}/t.parquet")
+    assert files.table_version(spark, folder, "t") != before
+
+
+RESUME = """
+import sys
+from kiln.session import build_session
+from kiln.streaming import jobs
+spark = build_session("local[2]", conf={"spark.checkpoint.dir": sys.argv[1], "spark.sql.shuffle.partitions": "2", "spark.ui.enabled": "false"})
+print("rows", jobs.measurement_stream_daily(spark, sys.argv[2]).count())
+"""
+
+
+def test_streams_resume_in_a_new_session(spark, sf0001):
+    shared = tempfile.mkdtemp(prefix="kiln-shared-")
+    runs = []
+    for _ in range(2):
+        done = subprocess.run([sys.executable, "-c", RESUME, shared, sf0001], capture_output=True, text=True, check=True)
+        runs.append(done.stdout.split("rows")[1])
+    assert runs[0] == runs[1]
+    (state,) = os.listdir(f"{shared}/streams")
+    batches = [d for d in os.listdir(f"{shared}/streams/{state}/changes") if d.startswith("batch=")]
+    assert batches == ["batch=0"]
+
+
 def test_film_pipeline_writes_three_tables(spark, sf0001):
     target = tempfile.mkdtemp(prefix="kiln-etl-")
     report = {r.table: r.rows for r in film_etl.run_film_pipeline(spark, sf0001, target).collect()}
@@ -147,8 +186,6 @@ def test_jdbc_replace_reload_append_and_list(spark):
 
 
 def test_new_files_after_a_snapshot_are_added_to_it(spark, odd):
-    from kiln.sources import files
-
     folder = tempfile.mkdtemp(prefix="kiln-stream-grow-")
     ratings = spark.read.parquet(os.path.join(odd, "ratings.parquet")).orderBy(F.rand(5))
     first, second = ratings.randomSplit([0.6, 0.4], seed=5)
