@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.operators.records import RECORD_MAP
@@ -45,24 +45,23 @@ def _number(exploded: DataFrame) -> DataFrame:
 
 
 def _file_order():
-    from pyspark.sql import Window
-
     return Window.orderBy("file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Records of JSON Lines files, one object per line, splittable across tasks.
 
-    ``_ord`` (file path, block start, position within the task) keeps input order for
-    ordering and first-per-key operators; it is taken at the scan, before any shuffle.
+    ``record_id`` rises in input order (file path, then position) but leaves gaps: it is the
+    rank of the line's block among all blocks, followed by the line's number in its task.
     """
-    lines = spark.read.text(path)
-    return lines.select(
-        F.struct(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line"),
-        ).alias("_ord"),
+    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")]
+    # One row for each block of a file, so this window stays small for any input.
+    blocks = spark.read.text(path).select(*place).distinct()
+    ranks = blocks.withColumn("rank", F.row_number().over(Window.orderBy("file", "block")) - 1)
+    in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    lines = spark.read.text(path).select(*place, in_task.alias("line"), "value")
+    return lines.join(ranks, ["file", "block"]).select(
+        (F.shiftleft(F.col("rank").cast("bigint"), 33) + F.col("line")).alias("record_id"),
         F.explode(F.array(F.from_json("value", RECORD_MAP))).alias("rec"),
     )
 

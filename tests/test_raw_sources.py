@@ -27,14 +27,15 @@ def test_json_array_keeps_order_presence_and_null(spark):
     assert films == 0
 
 
-def test_json_lines_order_column_sorts_in_input_order(spark):
+def test_json_lines_ids_rise_in_input_order(spark):
     folder = tempfile.mkdtemp(prefix="kiln-raw-")
-    lines = "\n".join(json.dumps({"n": i, "imdb_link": f"tt{i % 3:07d}", "Director": "d"}) for i in range(200))
-    write(os.path.join(folder, "records.jsonl"), lines)
+    lines = [json.dumps({"n": i, "imdb_link": f"tt{i % 3:07d}", "Director": "d"}) for i in range(200)]
+    write(os.path.join(folder, "b.jsonl"), "\n".join(lines[20:]))
+    write(os.path.join(folder, "a.jsonl"), "\n".join(lines[:20]))
     df = raw.read_json_lines(spark, folder)
-    ordered = [int(r.rec["n"].toJson()) for r in df.orderBy("_ord").collect()]
+    ordered = [int(r.rec["n"].toJson()) for r in df.orderBy("record_id").collect()]
     assert ordered == list(range(200))
-    firsts = R.first_per_key(df.withColumn("imdb_id", infobox.imdb_id_of(df["rec"])), "imdb_id", "_ord")
+    firsts = R.first_per_key(df.withColumn("imdb_id", infobox.imdb_id_of(df["rec"])), "imdb_id", "record_id")
     assert sorted(int(r.rec["n"].toJson()) for r in firsts.collect()) == [0, 1, 2]
 
 

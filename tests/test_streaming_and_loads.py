@@ -150,16 +150,34 @@ def test_streams_resume_in_a_new_session(spark, sf0001):
     assert batches == ["batch=0"]
 
 
-def test_film_pipeline_writes_three_tables(spark, sf0001):
-    target = tempfile.mkdtemp(prefix="kiln-etl-")
+def test_film_load_from_tables_and_again_from_raw_files(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="kiln-etl-")
+    target = f"{work}/films"
     report = {r.table: r.rows for r in film_etl.run_film_pipeline(spark, sf0001, target).collect()}
-    assert report["movies"] == reconcile.reconcile_films(spark, sf0001).count()
-    assert report["movies_ratings"] == report["movies"]
+    assert report["movies"] == report["movies_ratings"] == reconcile.reconcile_films(spark, sf0001).count()
     assert report["ratings"] == spark.read.parquet(os.path.join(sf0001, "ratings.parquet")).count()
-    movies_ratings = spark.read.parquet(f"{target}/movies_ratings")
-    assert movies_ratings.columns[:31] == [c for c, _ in reconcile.FILM_COLUMNS]
-    assert all(c.startswith("rating_") for c in movies_ratings.columns[31:])
-    assert movies_ratings.filter(F.col("rating_4_0").isNull()).count() == 0
+    first = film_etl.latest_film_tables(spark, target)
+    films = spark.read.parquet(f"{first}/movies_ratings")
+    assert films.columns[:31] == [c for c, _ in reconcile.FILM_COLUMNS]
+    assert all(c.startswith("rating_") for c in films.columns[31:])
+    assert films.filter(F.col("rating_4_0").isNull()).count() == 0
+
+    # A run that stopped before its report is passed over.
+    os.makedirs(f"{target}/run-99990101T000000-stopped/report/_temporary")
+    assert film_etl.latest_film_tables(spark, target) == first
+
+    table = lambda name: spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+    table("wiki_films").orderBy("record_id").select("body").coalesce(1).write.text(f"{work}/records.jsonl")
+    csv = {"header": "true", "escape": '"', "quoteAll": "true"}
+    table("film_catalog").write.options(**csv).csv(f"{work}/catalogue")
+    table("ratings").write.option("header", "true").csv(f"{work}/ratings")
+    again = film_etl.run_from_raw_files(spark, f"{work}/records.jsonl", f"{work}/catalogue", f"{work}/ratings", target)
+    assert {r.table: r.rows for r in again.collect()} == report
+    second = film_etl.latest_film_tables(spark, target)
+    assert second != first
+    # Lists of the same rows, compared as text since variants and lists do not sort.
+    as_text = lambda run: sorted(map(str, spark.read.parquet(f"{run}/movies_ratings").collect()))
+    assert as_text(second) == as_text(first)
 
 
 DERBY = "org.apache.derby.jdbc.EmbeddedDriver"
