@@ -98,9 +98,9 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(printed, f"doc_id {kind}, fingerprint binary")
 
 
-def similar_groups(prints: DataFrame, least: float = 0.8) -> DataFrame:
-    """doc_id and group_id (smallest doc_id reachable) for documents linked by a likeness of
-    ``least`` or more.
+def with_groups(prints: DataFrame, least: float = 0.8) -> DataFrame:
+    """``prints`` (doc_id, fingerprint and any other columns) with group_id, the smallest
+    doc_id reachable over links between documents with a likeness of ``least`` or more.
 
     Equal fingerprints count as one.  Candidates agree on a whole band of bits; at a
     likeness of 0.8 a pair agrees on at least one of the bands with probability 0.999.
@@ -113,12 +113,17 @@ def similar_groups(prints: DataFrame, least: float = 0.8) -> DataFrame:
         F.sequence(F.lit(0), F.lit(BITS // 64 - 1)),
         lambda i: F.conv(F.substring(text, 1 + 16 * i, 16), 16, -10).cast("bigint"),
     )
-    distinct = known.dropDuplicates(["id"]).select("id", words.alias("words"), F.posexplode(bands))
-    filed = distinct.select("id", "words", F.xxhash64("pos", "col").alias("bucket"))
+    distinct = known.select("id", "fingerprint").distinct().select("id", words.alias("words"), bands.alias("bands"))
+    filed = distinct.select("id", "words", F.posexplode("bands")).select("id", "words", F.xxhash64("pos", "col").alias("bucket"))
     roots = components(link_buckets(filed, int((1 - least) * BITS / 2)), "edit-links")
-    named = known.join(roots, known.id == roots.node, "left").select("doc_id", F.coalesce("root", "id").alias("root"))
+    named = known.join(roots, known.id == roots.node, "left").withColumn("root", F.coalesce("root", "id"))
     smallest = named.groupBy("root").agg(F.min("doc_id").alias("group_id"))
-    return named.join(smallest, "root").select("doc_id", "group_id")
+    return named.join(smallest, "root").select(*prints.columns, "group_id")
+
+
+def similar_groups(prints: DataFrame, least: float = 0.8) -> DataFrame:
+    """doc_id and group_id of every row of ``prints``, as in ``with_groups``."""
+    return with_groups(prints.select("doc_id", "fingerprint"), least).select("doc_id", "group_id")
 
 
 def beside_next(docs: DataFrame) -> DataFrame:
@@ -201,5 +206,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
 
 
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint of every document, with its likeness to an edited text and to the next document."""
-    return compare_with_edits(table(spark, folder, "documents"))
+    """Fingerprint of every document, with its likeness to an edited text and to the next
+    document, and the group of near copies that it belongs to."""
+    prints = written(compare_with_edits(table(spark, folder, "documents")), "edit-prints")
+    grouped = with_groups(prints.withColumn("fingerprint", F.unhex("fingerprint")))
+    return grouped.withColumn("fingerprint", F.lower(F.hex("fingerprint")))

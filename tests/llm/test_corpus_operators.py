@@ -185,6 +185,13 @@ def test_edit_fingerprints(spark):
     assert dict(map(tuple, groups.collect())) == {1: 1, 2: 1, 3: 1, 5: 5, 6: 5, 9: 9}
 
 
+def test_fingerprinted_documents_are_grouped(spark, tmp_path):
+    texts = [(1, invented(1, 300)), (4, invented(2, 300)), (7, invented(1, 300)[:-9]), (7, invented(3, 300)), (None, invented(2, 300))]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = edit_prints.fingerprint_documents(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.group_id) for r in rows) == [(0, 4), (1, 1), (4, 4), (7, 1), (7, 7)]
+
+
 def labelled_texts(n):
     rng = random.Random(11)
     good, bad, rude = "the cat sat on a mat and saw".split(), "win cash now click".split(), "dolt twit".split()
