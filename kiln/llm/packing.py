@@ -199,7 +199,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, step: int = STEP) -> DataF
     size, spark = capacity // step, pieces.sparkSession
     share = F.pmod(F.xxhash64("doc_id", "start"), F.lit(SHARES)).cast("int")
     sorted_out = pieces.select(
-        F.struct(*pieces.columns).alias("piece"), F.ceil(F.col("length") / step).cast("int").alias("class"), share.alias("share")
+        F.monotonically_increasing_id().alias("id"),
+        F.struct(*pieces.columns).alias("piece"),
+        F.ceil(F.col("length") / step).cast("int").alias("class"),
+        share.alias("share"),
     )
     kept = written(sorted_out, "pieces")
     shares = kept.groupBy("class", "share").agg(F.count("*").alias("n"))
@@ -216,18 +219,21 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, step: int = STEP) -> DataF
     plan = spark.createDataFrame(places, "class int, low bigint, high bigint, each bigint, first bigint")
     before = Window.partitionBy("class").orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
     starts = shares.select("class", "share", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    within = Window.partitionBy("class", "share").orderBy("piece.doc_id", "piece.start")
-    ranked = kept.withColumn("rank", F.row_number().over(within) - 1).join(starts, ["class", "share"])
+    within = Window.partitionBy("class", "share").orderBy("doc_id", "start", "id")
+    # Places are found from the keys alone; the pieces' contents, token ids above all, move once, at the end.
+    keys = kept.select("id", "class", "share", "piece.doc_id", "piece.start", "piece.length")
+    ranked = keys.withColumn("rank", F.row_number().over(within) - 1).join(starts, ["class", "share"])
     rank = F.col("rank") + F.col("before")
     placed = (
-        ranked.select("piece", "class", rank.alias("rank"))
+        ranked.select("id", "length", "class", rank.alias("rank"))
         .join(plan, "class")
         .where((F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("high")))
-        .select("piece", "class", "rank", (F.col("first") + F.floor((F.col("rank") - F.col("low")) / F.col("each"))).alias("sequence_id"))
+        .select("id", "length", "class", "rank", (F.col("first") + F.floor((F.col("rank") - F.col("low")) / F.col("each"))).alias("sequence_id"))
     )
     earlier = Window.partitionBy("sequence_id").orderBy(F.desc("class"), "rank").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum("piece.length").over(earlier), F.lit(0))
-    return placed.select("piece", "sequence_id", offset.alias("offset")).select("piece.*", "sequence_id", "offset")
+    offset = F.coalesce(F.sum("length").over(earlier), F.lit(0))
+    places = placed.select("id", "sequence_id", offset.alias("offset"))
+    return kept.select("id", "piece").join(places, "id").select("piece.*", "sequence_id", "offset")
 
 
 def word_tokenizer(folder: str | None = None) -> str:
@@ -236,11 +242,12 @@ def word_tokenizer(folder: str | None = None) -> str:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
-    pieces = token_pieces(docs, tokenizer or word_tokenizer())
-    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    """The token ids of each piece of each document, and where it lies in the packed sequences."""
+    return pack(token_pieces(docs, tokenizer or word_tokenizer()))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The packing of all documents into training sequences."""
-    return pack_documents(table(spark, folder, "documents"))
+    """The packing of all documents into training sequences, with a checksum of each piece's ids."""
+    return pack_documents(table(spark, folder, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

@@ -6,6 +6,7 @@ All texts, URLs and credentials here are made up for the tests.
 
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -13,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kiln.llm import (
     components,
     decontaminate,
@@ -112,6 +114,18 @@ def test_packing_is_an_exact_round_trip(spark):
     assert packing.pack(pieces.limit(0)).count() == 0
 
 
+def test_packed_documents_hold_their_tokens(spark, tmp_path):
+    docs = documents(spark, [(i, invented(i, 900 * i)) for i in range(4)])
+    rows = corpus_pipeline.packed(spark, docs, "").orderBy("doc_id", "start").collect()
+    known = packing.WordIds(packing.word_tokenizer())
+    for doc in docs.collect():
+        ids = np.frombuffer(b"".join(r.ids for r in rows if r.doc_id == doc.doc_id), "<u4")
+        assert ids.tolist() == [*known.of(doc.text.split()).tolist(), packing.END_OF_TEXT]
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    sums = packing.packed_sequences(spark, str(tmp_path)).orderBy("doc_id", "start").collect()
+    assert [r.ids_crc32 for r in sums] == [zlib.crc32(r.ids) for r in rows]
+
+
 def test_word_ids_are_those_of_the_whole_text():
     known = packing.WordIds(packing.word_tokenizer())
     rng = random.Random(4)
