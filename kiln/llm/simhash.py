@@ -96,14 +96,17 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, max_bits: int = MAX_BI
 def keep_one_of_each(docs: DataFrame, size: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document, that of the smallest doc_id, from each near-duplicate group.
 
-    Of rows that share a doc_id, one stays.
+    Rows are told apart by doc_id and text, so that different texts with the same doc_id or
+    none all stay.  A row without doc_id stays only if its whole group has none.
     """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    keyed = docs.withColumn("_key", key)
     kept = (
-        near_duplicates(docs, size, max_bits)
-        .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .select(F.col("doc_id").alias("_kept_id"))
+        near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), size, max_bits)
+        .where("doc_id = component_id")
+        .select(F.col("doc_id").alias("_kept"))
     )
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    return keyed.join(kept, F.col("_key") == F.col("_kept"), "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

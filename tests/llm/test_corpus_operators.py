@@ -268,3 +268,10 @@ def test_simhash_groups(spark):
     assert {r.doc_id: (r.fingerprint % (1 << 64), r.component_id) for r in rows} == {i: (prints[i], root[i]) for i in texts}
     kept = simhash.keep_one_of_each(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(root.values()))
+
+
+def test_different_texts_with_the_same_or_no_id_stay(spark):
+    a, b, c, d = (invented(i, 80) for i in range(4))
+    rows = [(1, a), (1, b), (1, a), (None, c), (None, d), (None, d), (None, a), (2, b)]
+    kept = simhash.keep_one_of_each(documents(spark, rows)).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(1, a), (1, b), (None, c), (None, d)])
