@@ -76,21 +76,38 @@ def url_tokens(url: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(tokens, lambda t: ~t.endswith(":"))))
 
 
-def mine_block_rules(
-    labelled: DataFrame, min_support: float = 0.001, min_confidence: float = 0.8, min_pages: int = 20
-) -> DataFrame:
+def common_tokens(labelled: DataFrame, min_pages: int) -> DataFrame:
+    """items of every row of ``labelled``: its tokens that occur in at least ``min_pages``
+    blocked URLs, and BLOCKED_ITEM if it is blocked.
+
+    No other token can be part of a rule, and without them mining stays affordable.
+    """
+    rows = written(
+        labelled.select(
+            F.monotonically_increasing_id().alias("id"),
+            F.coalesce("blocked", F.lit(False)).alias("blocked"),
+            url_tokens(F.col("url")).alias("tokens"),
+        ),
+        "url-tokens",
+    )
+    single = rows.select("id", "blocked", F.explode("tokens").alias("token"))
+    common = single.where("blocked").groupBy("token").count().where(F.col("count") >= min_pages).select("token")
+    kept = single.join(common, "token").groupBy("id").agg(F.collect_list("token").alias("kept"))
+    none = F.array().cast("array<string>")
+    mark = F.when(F.col("blocked"), F.array(F.lit(BLOCKED_ITEM))).otherwise(none)
+    return rows.select("id", "blocked").join(kept, "id", "left").select(F.concat(F.coalesce("kept", none), mark).alias("items"))
+
+
+def mine_block_rules(labelled: DataFrame, min_confidence: float = 0.8, min_pages: int = 20) -> DataFrame:
     """Token combinations (rule_tokens, confidence, support) that mark unwanted URLs.
 
     ``labelled`` has the columns url and blocked (boolean; null counts as false).  A
-    combination must occur in a ``min_support`` share of them and in ``min_pages`` URLs.  It
+    combination must occur in ``min_pages`` blocked URLs, however many there are in all.  It
     is dropped when a part of it is already a rule of at least its confidence.
     """
-    items = labelled.select(
-        F.when(F.col("blocked"), F.array_append(url_tokens(F.col("url")), F.lit(BLOCKED_ITEM)))
-        .otherwise(url_tokens(F.col("url")))
-        .alias("items")
-    )
-    support = min(1.0, max(min_support, min_pages / max(1, items.count())))
+    items = written(common_tokens(labelled, min_pages), "url-items")
+    # The share is rounded up to whole URLs; half a URL less keeps rounding errors from asking for one more.
+    support = min(1.0, (min_pages - 0.5) / max(1, items.count()))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(items)
     # A host token always comes with its parent domains; keep the combinations that say so,
     # so that a rule for a domain is seen to be part of the rules for its subdomains.

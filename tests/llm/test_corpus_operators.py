@@ -75,6 +75,13 @@ def test_url_rules(spark):
     assert nothing.where("verdict = 'block'").count() == 2
 
 
+def test_as_many_pages_make_a_url_rule_in_large_tables(spark):
+    host = F.when(F.col("id") < 20, "bad.org").when(F.col("id") < 39, "rare.org").otherwise("good.org")
+    known = spark.range(30_000).select(F.concat(F.lit("http://"), host, F.lit("/"), "id").alias("url"), (F.col("id") < 39).alias("blocked"))
+    for labelled in (known, known.where("id < 100")):
+        assert [r.rule_tokens for r in url_rules.mine_block_rules(labelled).collect()] == [["host:bad.org", "host:org"]]
+
+
 def test_benchmark_passages(spark):
     long, short = invented(1, 25), "Only four short words"
     items = spark.createDataFrame([(1, long), (2, short), (3, None), (4, "...")], "item_id bigint, text string")
