@@ -60,11 +60,17 @@ class Block(NamedTuple):
 
 
 class _Blocks(HTMLParser):
-    def __init__(self) -> None:
+    """The blocks of a page.  ``layout`` numbers the marked elements whose names are to be ignored."""
+
+    def __init__(self, layout: tuple[int, ...] = ()) -> None:
         super().__init__(convert_charrefs=True)
+        self.layout = layout
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, int, bool, bool]] = []  # element, and the state around it
-        self.state = (0, 0, False, False)  # aside (1: in a form only), article, unread, link
+        self.open: list[tuple[str, int, int, bool, bool, tuple[int, ...]]] = []  # element, and the state around it
+        # aside (1: in a form only, 2: by name, 3: by element), article, unread, link, marked elements around
+        self.state = (0, 0, False, False, ())
+        self.marked = 0
+        self.contents: list[tuple[str, tuple[int, ...]]] = []  # outermost articles, and the marked elements around them
         self.articles = 0
         self.parts: list[str] = []
         self.linked = 0
@@ -82,15 +88,22 @@ class _Blocks(HTMLParser):
             self.parts.append(" ")
         if tag not in HOLDING:
             return
-        aside, article, unread, link = self.state
+        aside, article, unread, link, marks = self.state
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        if tag != "body" and (tag in ASIDE or ASIDE_NAMES.search(names) or (tag == "header" and not article)):
-            aside = max(aside, 1 if tag == "form" else 2)
-        elif tag in CONTENT and aside < 2:  # some sites put the whole page into a form
-            self.articles += not article
-            aside, article = 0, article or self.articles
+        if tag in CONTENT:
+            if aside < 3 and not any(o[0] in CONTENT for o in self.open):
+                self.contents.append((tag, marks))
+            if aside < 2:  # some sites put the whole page into a form
+                self.articles += not article
+                aside, article = 0, article or self.articles
+        elif tag in ASIDE or (tag == "header" and not article):
+            aside = max(aside, 1 if tag == "form" and not ASIDE_NAMES.search(names) else 3)
+        elif tag != "body" and ASIDE_NAMES.search(names):
+            self.marked += 1
+            if self.marked not in self.layout:
+                aside, marks = max(aside, 2), (*marks, self.marked)
         self.open.append((tag, *self.state))
-        self.state = (aside, article, unread or tag in UNREAD, link or tag == "a")
+        self.state = (aside, article, unread or tag in UNREAD, link or tag == "a", marks)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -114,6 +127,14 @@ class _Blocks(HTMLParser):
                 self.linked += len(data)
 
 
+def read_blocks(html: str, layout: tuple[int, ...] = ()) -> _Blocks:
+    parser = _Blocks(layout)
+    parser.feed(html)
+    parser.close()
+    parser.end_block()
+    return parser
+
+
 def first_pass(block: Block) -> bool | None:
     """Whether the block belongs to the main text; None: it doesn't say."""
     if block.aside:
@@ -150,13 +171,30 @@ def second_pass(blocks: list[Block], decided: list[bool | None]) -> list[bool]:
     return kept
 
 
+def layout_around(contents: list[tuple[str, tuple[int, ...]]]) -> tuple[str, tuple[int, ...]]:
+    """The page's only article or main element and the marked elements that are mere layout around it.
+
+    Articles in further marked elements beside it, such as comments, don't count.
+    """
+    tag, around = min(contents, key=lambda c: len(c[1]), default=("", ()))
+    places = [marks for _, marks in contents]
+    alone = places.count(around) == 1 and all(marks[: len(around)] == around for marks in places)
+    return (tag, around) if alone else ("", ())
+
+
 def main_text(html: str) -> str:
     """The main text of a page, its blocks joined by an empty line."""
-    parser = _Blocks()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
-    blocks = parser.blocks
+    page = read_blocks(html)
+    text = kept_text(page.blocks)
+    tag, layout = layout_around(page.contents)
+    if layout:
+        inner = kept_text(read_blocks(html, layout).blocks)
+        # A lone article beside a longer text is a comment on it or a teaser.
+        text = inner if tag == "main" or len(inner) >= len(text) else text
+    return text
+
+
+def kept_text(blocks: list[Block]) -> str:
     blocks = [b for b in blocks if b.within and not b.aside] or blocks
     kept = second_pass(blocks, [first_pass(b) for b in blocks])
     return "\n\n".join(b.text for b, keep in zip(blocks, kept, strict=True) if keep)

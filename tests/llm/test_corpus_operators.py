@@ -167,6 +167,20 @@ def test_main_text():
     assert html_text.main_text("just text") == "just text"
 
 
+def test_names_of_articles_and_of_the_layout_around_them_do_not_hide_them():
+    story = "It was the best of times and it was the worst of times, as the old man said to us on the way."
+    comments = "<section id='comments'><article><p>First!</p></article><article><p>Second!</p></article></section>"
+    for page in (
+        f"<article class='post tag-social'><p>{story}</p></article>",
+        f"<main id='search'><p>{story}</p></main>",
+        f"<div class='content-sidebar-wrap'><main><article><p>{story}</p></article></main><div class='sidebar'>Links</div></div>",
+        f"<div class='social has-sidebar'><article><p>{story}</p></article>{comments}</div>",
+        f"<div><p>{story}</p></div><section id='comments'><article><p>First!</p></article></section>",
+        f"<div><p>{story}</p></div>{comments}",
+    ):
+        assert html_text.main_text(f"<body><nav>Home</nav>{page}<footer>Site</footer></body>") == story
+
+
 def test_secrets(spark):
     texts = [
         'x PASSWORD = "abcdefghijkl" \U0001f600 api_key:short token=secret:abcdefghijklmnop',
