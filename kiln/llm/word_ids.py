@@ -13,7 +13,8 @@ from collections.abc import Callable
 from itertools import chain
 from types import ModuleType
 
-MEMORY = 150_000_000  # bytes that the remembered words of a worker may take, about
+KNOWN_WORDS = 800_000  # after so many new words, a worker forgets those that it hasn't met again since the last time
+LONG_WORD = 100  # letters; a longer word counts as several
 
 
 def byte_letters() -> str:
@@ -78,18 +79,20 @@ class WordIds(dict):
     """
 
     def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
-        self.encode_words, self.size = encode_words, 0
+        self.encode_words, self.size, self.older = encode_words, 0, {}
 
     def learn(self, texts: list[list[str]]) -> None:
         """Make sure that all words of ``texts`` are known."""
-        if self.size > MEMORY:
+        if self.size > KNOWN_WORDS:
+            self.older, self.size = dict(self), 0
             self.clear()
-            self.size = 0
-        new = [w for w in set(chain.from_iterable(texts)) if w not in self]
+        missing = [w for w in set(chain.from_iterable(texts)) if w not in self]
+        self.size += sum(1 + len(w) // LONG_WORD for w in missing)
+        new = [w for w in missing if w not in self.older]
+        self.update((w, self.older.pop(w)) for w in missing if w in self.older)
         plain = [w for w in new if w and not w[0].isspace()]
         self.update(dict.fromkeys(new))
         self.update(zip(plain, self.encode_words(plain), strict=True))
-        self.size += sum(map(len, new)) + 250 * len(new)
 
     def of(self, words: list[str]) -> bytes | None:
         """Ids of the words in a row, None if they can't be put together."""
