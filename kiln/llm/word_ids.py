@@ -71,14 +71,34 @@ class ByteTokens:
         return [bytes(code[c] for c in t) if t and all(c in code for c in t) else (t or "").encode() for t in tokens]
 
 
+class PieceTokens:
+    """A SentencePiece model that puts a space before each text."""
+
+    def __init__(self, path: str):
+        import sentencepiece
+
+        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        return list(map(packed, self.model.encode(texts, num_threads=1)))
+
+    encode_words = encode
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+        pieces = [(self.model.id_to_piece(i), self.model.is_byte(i)) for i in range(self.model.piece_size())]
+        return [bytes.fromhex(p[3:5]) if single else p.replace("\u2581", " ").encode() for p, single in pieces]
+
+
 class WordIds(dict):
     """Ids of words with a space before them, as little-endian 32-bit numbers.
 
     None stands for a word whose ids depend on the text around it: the empty one (two
-    spaces, or one at the end) and those that begin with white space.
+    spaces, or one at the end) and those that begin with white space.  ``encode_words`` may
+    give None as well.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes | None]]):
         self.encode_words, self.size, self.older = encode_words, 0, {}
 
     def learn(self, texts: list[list[str]]) -> None:
