@@ -28,7 +28,7 @@ from kiln.llm.storage import table, written
 from kiln.llm.word_ids import ByteTokens, PieceTokens, WordIds, kept_in_worker
 
 STEPS = 64  # tokens that a piece of the merge takes
-AT_ONCE = 1 << 24  # bytes of text in a block
+AT_ONCE = 1 << 23  # bytes of text in a block
 ROWS = 500
 SUMS = ("n_a", "n_b", "n_groups", "n_links")
 

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from itertools import chain
 from types import ModuleType
 
-KNOWN_WORDS = 800_000  # after so many new words, a worker forgets those that it hasn't met again since the last time
+KNOWN_WORDS = 400_000  # after so many new words, a worker forgets those that it hasn't met again since the last time
 LONG_WORD = 100  # letters; a longer word counts as several
 
 
