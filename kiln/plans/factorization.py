@@ -1,18 +1,17 @@
-"""Rating factorization: learn user and film factors that predict a user's rating of a film.
+"""Rating factorization: learn user and film factors that predict how a user rates a film.
 
-Alternating least squares from Spark ML.  Ratings are partitioned into user and film
-blocks; each iteration solves the factors of one side block by block from the other side's
-factors, so a film rated by a large share of users is solved from partial normal equations
-gathered per block rather than from its raw rows in one task.  The checkpoint interval
-cuts the lineage of the iterations into the session's checkpoint folder.
+A prediction is the mean of all ratings, plus the film's own offset, plus the product of the
+user's and the film's factors.  The factors come from Spark ML's alternating least squares,
+which keeps all ratings of a film (and of a user) in one block; their number grows with the
+ratings.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.session import checkpoint_root
@@ -21,6 +20,8 @@ from kiln.sources import tables
 RANK = 10
 ITERATIONS = 10
 REGULARIZATION = 0.1
+DAMPING = 5  # a film's offset counts as if it had so many more ratings equal to the mean
+BLOCK_ROWS = 1_000_000
 
 
 def rating_rows(ratings: DataFrame) -> DataFrame:
@@ -33,16 +34,26 @@ def rating_rows(ratings: DataFrame) -> DataFrame:
     ).select("userId", "movieId", "rating")
 
 
+def dot(a: Column, b: Column) -> Column:
+    """Sum of the products of two arrays' elements."""
+    products = F.zip_with(a, b, lambda x, y: x.cast("double") * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
+
+
 @dataclass(frozen=True)
 class RatingModel:
-    """Learned factors plus the global mean they are centred on."""
+    """The mean rating, ``films`` (movieId, film_offset, factors) and ``users`` (userId, factors)."""
 
-    model: ALSModel
     mean: float
+    films: DataFrame
+    users: DataFrame
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """Adds ``prediction`` for (userId, movieId) pairs whose user and film were seen."""
-        return self.model.transform(pairs).withColumn("prediction", F.col("prediction") + F.lit(self.mean))
+        """Adds ``prediction`` to the (userId, movieId) pairs whose user and film have ratings."""
+        users = self.users.withColumnRenamed("factors", "user_factors")
+        both = pairs.join(self.films, "movieId").join(users, "userId")
+        prediction = F.lit(self.mean) + F.col("film_offset") + dot(F.col("factors"), F.col("user_factors"))
+        return both.withColumn("prediction", prediction).drop("film_offset", "factors", "user_factors")
 
 
 def fit_factors(
@@ -52,32 +63,39 @@ def fit_factors(
     regularization: float = REGULARIZATION,
     seed: int = 7,
 ) -> RatingModel:
-    """Fit user and film factors on explicit ratings centred on their global mean.
+    """Fit offsets and factors on explicit ratings.
 
-    Centring makes the regularization pull predictions toward the mean rating rather than
-    toward zero.  The mean is one aggregate; the factors come from Spark ML's ALS.
+    The factors explain what the mean and the film offsets leave, so that regularization
+    pulls a film with few ratings towards the mean rather than towards zero.
     """
-    spark = ratings.sparkSession
-    checkpoint_root(spark)
-    # One block per core: each iteration solves user and film blocks in parallel tasks.
-    blocks = max(10, spark.sparkContext.defaultParallelism)
+    checkpoint_root(ratings.sparkSession)
     rows = rating_rows(ratings)
-    mean = rows.agg(F.avg("rating")).first()[0] or 0.0
+    count, mean = rows.agg(F.count("*"), F.coalesce(F.avg("rating"), F.lit(0.0))).first()
+    offset = (F.sum("rating") - mean * F.count("*")) / (F.count("*") + DAMPING)
+    offsets = rows.groupBy("movieId").agg(offset.alias("film_offset"))
+    if not count:
+        users = rows.select("userId", F.array(F.lit(0.0).cast("float")).alias("factors"))
+        return RatingModel(mean, offsets.withColumn("factors", F.array(F.lit(0.0).cast("float"))), users)
+    blocks = max(10, count // BLOCK_ROWS)
     als = ALS(
         rank=rank,
         maxIter=iterations,
         regParam=regularization,
         userCol="userId",
         itemCol="movieId",
-        ratingCol="centred",
-        coldStartStrategy="drop",
+        ratingCol="rest",
         checkpointInterval=5,
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=seed,
     )
-    model = als.fit(rows.withColumn("centred", F.col("rating") - F.lit(mean)))
-    return RatingModel(model, float(mean))
+    rest = (F.col("rating") - mean - F.col("film_offset")).alias("rest")
+    model = als.fit(rows.join(offsets, "movieId").select("userId", "movieId", rest))
+    films, users = (
+        side.select(F.col("id").cast("bigint").alias(name), F.col("features").alias("factors"))
+        for side, name in ((model.itemFactors, "movieId"), (model.userFactors, "userId"))
+    )
+    return RatingModel(mean, offsets.join(films, "movieId"), users)
 
 
 def held_out_rmse(ratings: DataFrame, test_fraction: float = 0.2, seed: int = 7, **fit_args) -> DataFrame:
@@ -98,19 +116,19 @@ def held_out_rmse(ratings: DataFrame, test_fraction: float = 0.2, seed: int = 7,
     )
 
 
-def film_factors(fitted: RatingModel) -> DataFrame:
-    """``(movieId, factors)``: the learned film factors."""
-    return fitted.model.itemFactors.select(F.col("id").cast("bigint").alias("movieId"), F.col("features").alias("factors"))
-
-
-def user_factors(fitted: RatingModel) -> DataFrame:
-    """``(userId, factors)``: the learned user factors."""
-    return fitted.model.userFactors.select(F.col("id").cast("bigint").alias("userId"), F.col("features").alias("factors"))
-
-
 # ---------------------------------------------------------------- queries over a folder
 
 
 def rating_factorization(spark: SparkSession, folder: str) -> DataFrame:
-    """Film factors learned from all ratings."""
-    return film_factors(fit_factors(tables.ratings(spark, folder)))
+    """Everything a prediction needs, learned from all ratings: ``part, id, value, factors``.
+
+    One row with part ``mean`` (value: the mean rating), one ``film`` row for each rated
+    film (value: its offset) and one ``user`` row for each user who rated (value 0).  A
+    user's predicted rating of a film is the sum of the three values and of the products of
+    both rows' factors.
+    """
+    fitted = fit_factors(tables.ratings(spark, folder))
+    mean = spark.range(1).select(F.lit("mean").alias("part"), F.lit(None).cast("bigint").alias("id"), F.lit(fitted.mean).alias("value"), F.lit(None).cast("array<float>").alias("factors"))
+    films = fitted.films.select(F.lit("film").alias("part"), F.col("movieId").alias("id"), F.col("film_offset").alias("value"), "factors")
+    users = fitted.users.select(F.lit("user").alias("part"), F.col("userId").alias("id"), F.lit(0.0).alias("value"), "factors")
+    return mean.unionByName(films).unionByName(users)

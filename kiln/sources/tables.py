@@ -29,6 +29,11 @@ def ratings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "ratings")
 
 
+def taste_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings by users who share tastes, with the columns of ``ratings``."""
+    return read_table(spark, folder, "taste_ratings")
+
+
 def measurement(spark: SparkSession, folder: str) -> DataFrame:
     """Daily station readings: ``id, station, date, prcp, tobs``."""
     return read_table(spark, folder, "measurement")

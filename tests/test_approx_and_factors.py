@@ -78,8 +78,16 @@ def test_held_out_report_on_the_ratings_table(spark, sf001):
     assert 0 < report.rmse < 5 and 0 < report.baseline_rmse < 5
 
 
-def test_film_factors_cover_rated_films(spark, sf0001):
-    factors = factorization.rating_factorization(spark, sf0001)
-    rated = ratings_df(spark, sf0001).filter("userId IS NOT NULL AND rating IS NOT NULL").select("movieId").distinct().count()
-    rows = factors.collect()
-    assert len(rows) == rated and all(len(r.factors) == factorization.RANK for r in rows)
+def test_factorization_holds_all_that_a_prediction_needs(spark, sf0001):
+    rows = factorization.rating_factorization(spark, sf0001).collect()
+    rated = ratings_df(spark, sf0001).filter("userId IS NOT NULL AND rating IS NOT NULL")
+    mean = rated.agg(F.avg("rating")).first()[0]
+    assert [r.value for r in rows if r.part == "mean"] == [pytest.approx(mean)]
+    for part, column in (("film", "movieId"), ("user", "userId")):
+        assert sorted(r.id for r in rows if r.part == part) == sorted(r[0] for r in rated.select(column).distinct().collect())
+    assert all(len(r.factors) == factorization.RANK for r in rows if r.part != "mean")
+    fitted = factorization.fit_factors(ratings_df(spark, sf0001))
+    one = fitted.predict(rated.limit(1)).first()
+    parts = {(r.part, r.id): r for r in rows}
+    film, user = parts["film", one.movieId], parts["user", one.userId]
+    assert one.prediction == pytest.approx(mean + film.value + sum(x * y for x, y in zip(film.factors, user.factors)), abs=1e-4)
