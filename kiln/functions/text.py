@@ -19,6 +19,26 @@ def extract_imdb_id(link: Column) -> Column:
     return F.regexp_substr(link, F.lit(P.IMDB_ID))
 
 
+def record_list(text: Column, fields: str) -> Column:
+    """A list of records such as ``[{'id': 18, 'name': "Children's"}]``; NULL if the text is none.
+
+    Strings stand in single quotes, or in double ones if they hold a single one, and None
+    for a missing value.  ``fields`` names the wanted fields with their types.
+    """
+
+    def parsed(value: Column) -> Column:
+        return F.from_json(value, f"array<struct<{fields}>>", {"allowBackslashEscapingAnyCharacter": "true"})
+
+    letters = F.regexp_replace(text, r"(?<!\\)\\x([0-9a-f]{2})", r"\\u00$1")
+    return F.coalesce(parsed(letters), parsed(F.regexp_replace(letters, r"(?<=: )None(?=[,}])", "null")))
+
+
+def title_key(title: Column) -> Column:
+    """A title for comparison: case, white space and a final "(film)" don't matter; NULL if nothing is left."""
+    spaced = F.trim(F.regexp_replace(F.lower(title), P.UNICODE + r"\s+", " "))
+    return F.nullif(F.trim(F.regexp_replace(spaced, r"\(film\)\z", "")), F.lit(""))
+
+
 def collapse_money_ranges(text: Column) -> Column:
     """Replace a money range such as ``$10–12 million`` by its upper end, ``$12 million``."""
     return F.regexp_replace(text, P.MONEY_RANGE, r"\$")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.operators import ordering, profile
@@ -83,9 +83,31 @@ def station_tobs_histogram(measurement: DataFrame, station=None, anchor=None, bi
     return profile.histogram(values, "tobs", bins)
 
 
+def dry_spells(measurement: DataFrame) -> DataFrame:
+    """Every longest run of consecutive dry days at a station: ``station, first_day, last_day, days``.
+
+    A day is dry if some reading of it has precipitation and none has more than zero, so that
+    repeated and late readings don't matter.  Readings become days before anything is sorted;
+    a station has at most one row a day.
+    """
+    dry = measurement.groupBy("station", "date").agg(F.max("prcp").alias("prcp")).where("prcp <= 0")
+    number = F.row_number().over(Window.partitionBy("station").orderBy("date"))
+    runs = dry.withColumn("run", F.date_sub("date", number))  # the same for all days of a run
+    return (
+        runs.groupBy("station", "run")
+        .agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"), F.count("*").alias("days"))
+        .drop("run")
+    )
+
+
 # ---------------------------------------------------------------- queries over a folder
 
 
+def station_dry_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unbroken run of dry days at each station."""
+    return dry_spells(tables.measurement(spark, folder))
+
+
 def precipitation_last_year(spark: SparkSession, folder: str, anchor=None) -> DataFrame:
     """Every precipitation reading of the trailing year (default: up to the latest date)."""
     return last_year_precipitation(tables.measurement(spark, folder), anchor)

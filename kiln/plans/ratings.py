@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.functions import casts, text
 from kiln.operators import approx, ordering, pivot, profile
 from kiln.plans import catalogue as cat
 from kiln.sources import tables
@@ -42,9 +43,43 @@ def rating_distribution(films: DataFrame, ratings: DataFrame, id_col: str = "id"
     return pivot.attach_counts(films, counts, id_col, "movieId")
 
 
+def ratings_by_genre(catalogue: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Films and ratings of each genre: ``genre, films, rated_films, ratings, mean_rating``.
+
+    ``catalogue`` is the raw table; films are its distinct whole ids with adult 'False'.  A
+    film counts once in every genre that one of its rows names, and under NULL if none does.
+    Ratings are added up by film before they meet the genres.
+    """
+    names = F.transform(text.record_list(F.col("genres"), "name:string"), lambda g: g["name"])
+    films = (
+        catalogue.where("adult = 'False'")
+        .select(casts.cast_lenient_integral(F.col("id")).alias("id"), names.alias("names"))
+        .where("id is not null")
+        .groupBy("id")
+        .agg(F.array_compact(F.array_distinct(F.flatten(F.collect_set("names")))).alias("genres"))
+    )
+    rated = ratings.where("rating is not null").groupBy("movieId").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    return (
+        films.join(rated, films["id"] == rated["movieId"], "left")
+        .select(F.explode_outer("genres").alias("genre"), "n", "total")
+        .groupBy("genre")
+        .agg(
+            F.count("*").alias("films"),
+            F.count("n").alias("rated_films"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("ratings"),
+            (F.sum("total") / F.sum("n")).alias("mean_rating"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- queries over a folder
 
 
+def genre_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many films each genre has, and how users rate them."""
+    return ratings_by_genre(tables.film_catalog(spark, folder), tables.ratings(spark, folder))
+
+
 def rating_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Raters per film and rating value."""
     return pivot.group_count(tables.ratings(spark, folder), ["movieId", "rating"], "userId", "count")

@@ -8,10 +8,11 @@ row per id, so no key can fan out beyond the catalogue rows that share it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kiln.functions import casts
+from kiln.functions import casts, text
+from kiln.functions import patterns as P
 from kiln.functions import variant as V
 from kiln.operators import clean, pivot, profile
 from kiln.plans import catalogue as cat
@@ -115,9 +116,34 @@ def source_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return match_sources(wiki, catalogue).withColumnRenamed("id", "kaggle_id")
 
 
+def match_by_title(records: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Catalogue films for infobox records without a usable IMDb link, by title and year.
+
+    ``records`` are (record_id, rec), ``catalogue`` is the raw table.  Returns ``record_id,
+    kaggle_id, candidates``: a row for each film with the record's title (``title_key``) and
+    year; ``candidates`` counts them, so above 1 a match is ambiguous.
+    """
+    films = ib.R.filter_keys(records, any_of=P.DIRECTOR_KEYS, none_of=[P.EPISODE_KEY])
+    rec = F.col("rec")
+    unlinked = films.where(ib.imdb_id_of(rec).isNull()).select(
+        "record_id", text.title_key(V.string_value(rec["title"])).alias("name"), rec["year"].try_cast("bigint").alias("year")
+    )
+    released = F.year(F.try_to_date("release_date", "yyyy-MM-dd")).cast("bigint")
+    known = catalogue.where("adult = 'False'").select(
+        casts.cast_lenient_integral(F.col("id")).alias("kaggle_id"), text.title_key(F.col("title")).alias("name"), released.alias("year")
+    )
+    found = unlinked.join(known.where("kaggle_id is not null").distinct(), ["name", "year"])
+    return found.select("record_id", "kaggle_id", F.count("*").over(Window.partitionBy("record_id")).alias("candidates"))
+
+
 # ---------------------------------------------------------------- queries over a folder
 
 
+def unlinked_film_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue films for infobox records that carry no usable IMDb id."""
+    return match_by_title(ib.records_of(tables.wiki_films(spark, folder)), tables.film_catalog(spark, folder))
+
+
 def film_source_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Each surviving infobox record paired with the catalogue rows sharing its IMDb id."""
     return source_pairs(spark, folder).select("record_id", "kaggle_id", "imdb_id")

@@ -48,8 +48,8 @@ def _file_order():
     return Window.orderBy("file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Records of JSON Lines files, one object per line, splittable across tasks.
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``record_id, value`` of every line of text files, splittable across tasks.
 
     ``record_id`` rises in input order (file path, then position) but leaves gaps: it is the
     rank of the line's block among all blocks, followed by the line's number in its task.
@@ -61,11 +61,30 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     lines = spark.read.text(path).select(*place, in_task.alias("line"), "value")
     return lines.join(ranks, ["file", "block"]).select(
-        (F.shiftleft(F.col("rank").cast("bigint"), 33) + F.col("line")).alias("record_id"),
-        F.explode(F.array(F.from_json("value", RECORD_MAP))).alias("rec"),
+        (F.shiftleft(F.col("rank").cast("bigint"), 33) + F.col("line")).alias("record_id"), "value"
     )
 
 
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Records of JSON Lines files, one object per line, with ids that rise in input order."""
+    return _numbered_lines(spark, path).select("record_id", F.explode(F.array(F.from_json("value", RECORD_MAP))).alias("rec"))
+
+
+def read_record_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The record table (``record_id, body``) of JSON Lines files.
+
+    ``body`` is the line itself, so that repeated keys, spelling and number forms stay as
+    they are.  Blank lines are skipped; a line that is no JSON object fails the job.
+    """
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # Inside a larger object, text after the line's own object is an error rather than ignored.
+    whole = F.from_json(F.concat(F.lit('{"line":'), "value", F.lit(',"end":1}')), "line map<string,string>, end int", options)
+    message = F.concat(F.lit("no JSON object in line: "), F.substring("value", 1, 200))
+    valid = F.when(whole["line"].isNotNull() & whole["end"].isNotNull(), True).otherwise(F.raise_error(message).cast("boolean"))
+    lines = _numbered_lines(spark, path).where(~F.col("value").rlike(r"\A\s*\z"))
+    return lines.where(valid).select("record_id", F.col("value").alias("body"))
+
+
 def read_text_csv(
     spark: SparkSession,
     path: str,

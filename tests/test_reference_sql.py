@@ -20,17 +20,18 @@ QUERIES = {
                                           "catalogue_constant_columns")},
     **{n: getattr(reconcile, n) for n in ("film_source_matches", "title_disagreements", "release_date_pairs",
                                           "release_date_outliers", "films_missing_wiki_date", "language_comparison",
-                                          "company_pairs", "runtime_pairs")},
+                                          "company_pairs", "runtime_pairs", "unlinked_film_matches")},
     **{n: getattr(ratings, n) for n in ("rating_counts", "rating_count_pivot", "catalogue_rating_distribution",
                                         "rating_timestamps", "ratings_describe", "rating_histogram",
                                         "film_rating_summary", "ratings_per_year", "top_rated_films",
-                                        "user_activity", "unrated_and_orphan_films", "heavy_films_approx")},
+                                        "user_activity", "unrated_and_orphan_films", "heavy_films_approx",
+                                        "genre_ratings")},
     **{n: getattr(streams, n) for n in ("ratings_stream_distribution", "ratings_daily_stream", "measurement_stream_daily")},
     "ratings_bulk_load": film_etl.ratings_bulk_load,
     **{n: getattr(climate, n) for n in ("precipitation_last_year", "precipitation_summary", "station_count",
                                         "station_activity", "top_station_temperatures", "top_station_tobs_histogram",
                                         "temperature_range_between", "station_monthly_climate",
-                                        "measurement_duplicates", "station_coverage")},
+                                        "measurement_duplicates", "station_coverage", "station_dry_spells")},
 }
 # Jobs built on the typed catalogue: the odd tables keep a row with adult 'False' and no
 # budget, which the strict typing must reject.
