@@ -26,7 +26,7 @@ from kiln.functions import text as T
 from kiln.functions import variant as V
 from kiln.operators import clean, profile
 from kiln.operators import records as R
-from kiln.sources import tables
+from kiln.sources import sinks, tables
 
 # Record fields kept as plain text; every other list-capable field becomes array<string>.
 TEXT_FIELDS = ("url", "title", "imdb_link")
@@ -61,6 +61,11 @@ def survivors(records: DataFrame) -> DataFrame:
     return R.first_per_key(with_imdb_ids(film_records(records)), "imdb_id", "record_id")
 
 
+def survivor_ids(records: DataFrame) -> DataFrame:
+    """``imdb_id, record_id`` of the survivors, found without moving whole records."""
+    return with_imdb_ids(film_records(records)).groupBy("imdb_id").agg(F.min("record_id").alias("record_id"))
+
+
 def merged_rec(rec: Column) -> Column:
     """The record with alternate-title keys removed and synonym keys resolved."""
     return R.merge_keys(R.without_keys(rec, P.ALT_TITLE_KEYS), P.FIELD_SYNONYMS)
@@ -171,7 +176,7 @@ def plain_type() -> str:
 
 
 def clean_infobox_table(records: DataFrame) -> DataFrame:
-    """Typed, deduplicated film table of the infobox records.
+    """Typed, deduplicated film table of the infobox records, which are read and parsed once.
 
     Surviving fields are widened to columns, fields that are at least 90% NULL over the
     survivors are dropped, and box office, budget, release date and running time are
@@ -181,7 +186,8 @@ def clean_infobox_table(records: DataFrame) -> DataFrame:
     ``array<string>`` (a lone string becomes one element).  A field whose name differs from
     an earlier column's only by case gets a suffix: ``starring#2``.
     """
-    profile_rows = field_profile(survivors(records)).filter("kept").select("field").collect()
+    kept_records = sinks.written_once(survivors(records), "infobox-survivors")
+    profile_rows = field_profile(kept_records).filter("kept").select("field").collect()
     kept = sorted(r["field"] for r in profile_rows)
     cols = [F.col("record_id"), F.col("imdb_id")]
     seen = Counter(["record_id", "imdb_id", *PARSED_FROM])
@@ -191,7 +197,7 @@ def clean_infobox_table(records: DataFrame) -> DataFrame:
         seen[field.lower()] += 1
         number = seen[field.lower()]
         cols.append(_typed_field(field).alias(field if number == 1 else f"{field}#{number}"))
-    return parsed_fields(survivors(records)).select(*cols, *PARSED_FROM.keys())
+    return parsed_fields(kept_records).select(*cols, *PARSED_FROM.keys())
 
 
 @lru_cache(maxsize=None)
@@ -260,7 +266,7 @@ def infobox_imdb_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def infobox_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The surviving (first) film record per IMDb id."""
-    return survivors(_records(spark, folder)).select("record_id", "imdb_id")
+    return survivor_ids(_records(spark, folder)).select("record_id", "imdb_id")
 
 
 def infobox_key_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,7 +288,7 @@ def infobox_funnel_counts(spark: SparkSession, folder: str) -> DataFrame:
     stages = [
         ("raw", recs),
         ("films", film_records(recs)),
-        ("unique", survivors(recs)),
+        ("unique", survivor_ids(recs)),
     ]
     out = None
     for name, df in stages:

@@ -45,29 +45,27 @@ WIKI_NEEDED = {
 FALLBACKS = {"runtime": "running_time", "budget_kaggle": "budget_wiki", "revenue": "box_office"}
 
 
+SALTS = 64
+
+
 def match_sources(wiki: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Inner join on ``imdb_id`` with NULL matching NULL; clashing names get suffixes.
 
     ``title``, ``budget`` and ``release_date`` exist on both sides and become
     ``<name>_wiki`` and ``<name>_kaggle``; the id column of the catalogue stays ``id``.
 
-    ``wiki`` holds at most one row per id, NULL included (it is deduplicated first).  Ids
-    are matched by an ordinary equi-join; the NULL group, which can hold a large share of
-    the catalogue, is matched separately against a broadcast of the one NULL-id record,
-    so it never lands in a single task.
+    ``wiki`` holds at most one row per id, NULL included (it is deduplicated first).  The
+    catalogue rows without an id, which can be a large share, are dealt over SALTS keys, each
+    with a copy of the one record without an id, so that one join does for all rows.
     """
     clash = (set(wiki.columns) & set(catalogue.columns)) - {"imdb_id"}
     w = wiki.select(*[F.col(f"`{c}`").alias(f"{c}_wiki" if c in clash else c) for c in wiki.columns])
-    k = catalogue.select(*[F.col(f"`{c}`").alias(f"{c}_kaggle" if c in clash else ("_k_imdb_id" if c == "imdb_id" else c)) for c in catalogue.columns])
-    keyed = w.filter(F.col("imdb_id").isNotNull()).join(
-        k.filter(F.col("_k_imdb_id").isNotNull()), F.col("imdb_id") == F.col("_k_imdb_id"), "inner"
-    )
-    null_record = w.filter(F.col("imdb_id").isNull()).withColumn("_null_key", F.coalesce(F.col("imdb_id"), F.lit("")))
-    null_group = k.filter(F.col("_k_imdb_id").isNull()).withColumn("_null_key", F.coalesce(F.col("_k_imdb_id"), F.lit(""))).join(
-        F.broadcast(null_record), "_null_key", "inner"
-    )
-    columns = [F.col(f"`{c}`") for c in w.columns + k.columns]
-    return keyed.select(*columns).unionByName(null_group.select(*columns)).drop("_k_imdb_id")
+    k = catalogue.select(*[F.col(f"`{c}`").alias(f"{c}_kaggle" if c in clash else c) for c in catalogue.columns if c != "imdb_id"], F.col("imdb_id").alias("_id"))
+    no_id = F.col("imdb_id").isNull()
+    keyed = w.withColumn("_salt", F.explode(F.when(no_id, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(-1)))))
+    dealt = F.when(F.col("_id").isNull(), F.pmod(F.xxhash64(*[f"`{c}`" for c in k.columns]), F.lit(SALTS)).cast("int")).otherwise(-1)
+    same_id = F.coalesce("imdb_id", F.lit("")) == F.coalesce("_id", F.lit(""))
+    return keyed.join(k.withColumn("_dealt", dealt), same_id & (F.col("_salt") == F.col("_dealt"))).drop("_salt", "_dealt", "_id")
 
 
 def build_films(wiki_clean: DataFrame, catalogue: DataFrame, drop_outliers: bool = False) -> DataFrame:

@@ -37,6 +37,7 @@ def case(spark):
             "running_time": None if run is None else ref.running_minutes(ref.flatten(run)),
             "language": ref.compact(rec.get("Language")),
             "companies": ref.compact(merged.get("Production company(s)")),
+            "fields": rec | merged,
         }
     catalogue = [
         {
@@ -48,6 +49,7 @@ def case(spark):
             "release_date": None if r["release_date"] is None else dt.date.fromisoformat(r["release_date"]),
             "original_language": r["original_language"],
             "production_companies": r["production_companies"],
+            "row": r,
         }
         for r in pq.read_table(os.path.join(folder, "film_catalog.parquet")).to_pylist()
         if r["adult"] == "False"
@@ -106,11 +108,64 @@ def test_release_date_outliers_and_languages(case):
     same(reconcile.language_comparison(spark, folder), [(s, v, n) for (s, v), n in langs.items()])
 
 
-def test_film_table_has_31_columns_and_one_row_per_pair(case):
+# Columns of the film table taken over as they are: from the catalogue, and from the infobox.
+FROM_CATALOGUE = (
+    "original_title", "tagline", "title", "belongs_to_collection", "genres", "original_language", "overview",
+    "spoken_languages", "production_companies", "production_countries",
+)
+FROM_INFOBOX = {
+    "country": "Country", "distributor": "Distributor", "producers": "Producer(s)", "director": "Director",
+    "starring": "Starring", "cinematography": "Cinematography", "editors": "Editor(s)", "writers": "Writer(s)",
+    "composers": "Composer(s)", "based_on": "Based on",
+}
+
+
+def listed(value):
+    return None if value is None else tuple(map(str, value)) if isinstance(value, list) else (str(value),)
+
+
+def test_film_table_holds_the_right_values(case):
     spark, folder, pairs = case
     films = reconcile.reconcile_films(spark, folder)
     assert films.columns == [c for c, _ in reconcile.FILM_COLUMNS]
-    assert films.count() == len(pairs)
+    rows = [r.asDict() for r in films.collect()]
+    # A field that nine tenths of the records lack is dropped, and its column is empty.
+    dropped = {c for c in FROM_INFOBOX if all(r[c] is None for r in rows)}
+    assert dropped <= {"based_on", "cinematography", "country"}
+
+    def expected(w, c):
+        raw, fields = c["row"], w["fields"]
+        return (
+            w["imdb_id"], c["id"], fallback(c["runtime"], w["running_time"]), fallback(float(c["budget"]), w["budget"]),
+            fallback(c["revenue"], w["box_office"]), c["release_date"], to_float(raw["popularity"]), to_float(raw["vote_average"]),
+            to_float(raw["vote_count"]), fields.get("url"), fields.get("imdb_link"), *[raw[n] for n in FROM_CATALOGUE],
+            *[None if n in dropped else listed(fields.get(f)) for n, f in FROM_INFOBOX.items()],
+        )
+
+    names = ["imdb_id", "kaggle_id", "runtime", "budget", "revenue", "release_date", "popularity", "vote_average", "vote_count", "wikipedia_url", "imdb_link"]
+    got = [tuple(tuple(r[n]) if isinstance(r[n], list) else r[n] for n in (*names, *FROM_CATALOGUE, *FROM_INFOBOX)) for r in rows]
+    assert Counter(map(rounded, got)) == Counter(rounded(expected(w, c)) for _, w, c in pairs)
+
+
+def test_films_with_ratings_count_each_value(case):
+    spark, folder, pairs = case
+    given = Counter()
+    for r in pq.read_table(os.path.join(folder, "ratings.parquet")).to_pylist():
+        if r["userId"] is not None and r["rating"] is not None:
+            given[r["movieId"], r["rating"]] += 1
+    films = reconcile.films_with_ratings(spark, folder)
+    columns = films.columns[len(reconcile.FILM_COLUMNS):]
+    values = sorted({v for _, v in given})
+    assert len(columns) == len(values)
+    got = Counter(tuple(r) for r in films.select("imdb_id", "kaggle_id", *[f"`{c}`" for c in columns]).collect())
+    assert got == Counter((w["imdb_id"], c["id"], *[given[c["id"], v] for v in values]) for _, w, c in pairs)
+
+
+def test_rows_without_an_id_meet_the_one_record_without(spark):
+    wiki = spark.createDataFrame([("tt1", 1), (None, 2)], "imdb_id string, record_id int")
+    rows = [("tt1", 10), ("tt1", 10), ("tt2", 11), ("", 12), *[(None, 100 + i) for i in range(50)], (None, 100)]
+    found = reconcile.match_sources(wiki, spark.createDataFrame(rows, "imdb_id string, id int")).collect()
+    assert Counter((r.imdb_id, r.record_id, r.id) for r in found) == Counter([("tt1", 1, 10)] * 2 + [(None, 2, i) for i in [*range(100, 150), 100]])
 
 
 def test_date_and_company_pairs(case):
