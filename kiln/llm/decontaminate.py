@@ -1,9 +1,10 @@
 """Removal of benchmark passages from training text.
 
 Both sides are split into lower-case words.  Every run of ten words of a benchmark item is
-a window (a shorter item is one window).  A fixed-size bit table of window hashes, taken
-into the scan of the documents, rejects almost every document window at once; what is left
-is compared word by word with the benchmark windows.
+a window (a shorter item is one window).  Two bit tables, taken into the scan of the
+documents, reject almost every document window at once: one holds hashes of the first two
+words of the windows, the other of whole windows.  What is left is compared word by word
+with the benchmark windows.
 """
 
 from __future__ import annotations
@@ -11,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.storage import ascii_lower, let, table, written
+from kiln.llm.storage import ascii_lower, let, row_key, table, written
 
 # Letters and digits of ASCII, and every character beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 10
-# The bit table has TABLE_WORDS longs: 512 KB whatever the size of the benchmark.
-TABLE_WORDS = 1 << 16
+# Longs in a bit table: 16 bits for each window, within these bounds (8 MB at most).
+SMALLEST_TABLE, LARGEST_TABLE = 1 << 10, 1 << 20
 
 
 def words(text: Column) -> Column:
@@ -37,27 +38,32 @@ def windows(items: DataFrame, size: int = WINDOW) -> DataFrame:
     )
 
 
-def _slot(h: Column) -> Column:
-    return F.pmod(h, F.lit(TABLE_WORDS)).cast("int")
+class BitTable:
+    """Which hashes occur, as the bits of an array of longs; others may seem to occur."""
 
+    def __init__(self, hashes: DataFrame):
+        """``hashes`` has one column, h."""
+        size = min(max(hashes.count() // 4, SMALLEST_TABLE), LARGEST_TABLE)
+        self.size = 1 << (size - 1).bit_length()
+        rows = (
+            hashes.select(self._slot(F.col("h")).alias("slot"), F.expr("1L").alias("one"), self._bit(F.col("h")).alias("bit"))
+            .groupBy("slot")
+            .agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits"))
+            .collect()
+        )
+        bits = [0] * self.size
+        for slot, value in rows:
+            bits[slot] = value
+        self.bits = F.from_json(F.lit(str(bits)), "array<bigint>")
 
-def _bit(h: Column) -> Column:
-    return F.shiftrightunsigned(h, 20).bitwiseAND(F.lit(63)).cast("int")
+    def _slot(self, h: Column) -> Column:
+        return h.bitwiseAND(F.lit(self.size - 1)).cast("int")
 
+    def _bit(self, h: Column) -> Column:
+        return F.shiftrightunsigned(h, 40).bitwiseAND(F.lit(63)).cast("int")
 
-def _bit_table(bench: DataFrame) -> list[int]:
-    """Bits of all window hashes, as TABLE_WORDS longs."""
-    h = F.xxhash64("window")
-    rows = (
-        bench.select(_slot(h).alias("slot"), F.expr("1L").alias("one"), _bit(h).alias("bit"))
-        .groupBy("slot")
-        .agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits"))
-        .collect()
-    )
-    bits = [0] * TABLE_WORDS
-    for slot, value in rows:
-        bits[slot] = value
-    return bits
+    def holds(self, h: Column) -> Column:
+        return F.getbit(self.bits[self._slot(h)], self._bit(h)) == 1
 
 
 def find_passages(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -72,19 +78,16 @@ def find_passages(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> Data
     spark = docs.sparkSession
     bench = written(windows(items, size), "benchmark-windows")
     lengths = sorted(r[0] for r in bench.select("length").distinct().collect())  # at most `size` values
-    bits = F.from_json(F.lit(str(_bit_table(bench))), "array<bigint>")
+    whole = BitTable(bench.select(F.xxhash64("window").alias("h")))
+    starting = BitTable(bench.select(F.xxhash64(F.col("window")[0], F.get("window", F.lit(1))).alias("h")).distinct())
 
     def candidates(ws: Column) -> Column:
         def of(n: int) -> Column:
-            def known(w: Column) -> Column:
-                h = F.xxhash64(w["window"])
-                return F.getbit(bits[_slot(h)], _bit(h)) == 1
-
-            every = F.transform(
-                F.when(F.size(ws) >= n, F.sequence(F.lit(1), F.size(ws) - n + 1)).otherwise(F.array().cast("array<int>")),
-                lambda i: F.struct((i - 1).alias("start"), F.slice(ws, i, n).alias("window")),
-            )
-            return F.filter(every, known)
+            places = F.when(F.size(ws) >= n, F.sequence(F.lit(0), F.size(ws) - n)).otherwise(F.array().cast("array<int>"))
+            second = (lambda i: F.get(ws, i + 1)) if n > 1 else (lambda i: F.lit(None).cast("string"))
+            likely = F.filter(places, lambda i: starting.holds(F.xxhash64(F.get(ws, i), second(i))))
+            every = F.transform(likely, lambda i: F.struct(i.alias("start"), F.slice(ws, i + 1, n).alias("window")))
+            return F.filter(every, lambda w: whole.holds(F.xxhash64(w["window"])))
 
         found = [of(n) for n in lengths]
         return F.concat(*found) if found else F.expr("array()").cast("array<struct<start:int,window:array<string>>>")
@@ -137,11 +140,13 @@ def without_passages(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> D
     """``docs`` with the words of every benchmark passage cut out of ``text``.
 
     A cut also takes the separators before each removed word; all else stays as it was.
+    Every text is judged by itself, whether or not it shares its doc_id.
     """
+    keyed = docs.withColumn("_row", row_key())
     found = (
-        find_passages(docs, items, size)
+        find_passages(keyed.select(F.col("_row").alias("doc_id"), "text"), items, size)
         .where(F.size("hits") > 0)
-        .select(F.col("doc_id").alias("_hit_id"), F.col("hits").alias("_hits"))
+        .select(F.col("doc_id").alias("_hit_row"), F.col("hits").alias("_hits"))
     )
     text, hits = F.col("text"), F.col("_hits")
     separated = F.regexp_extract_all(text, F.lit(r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), F.lit(0))
@@ -152,18 +157,17 @@ def without_passages(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> D
 
     kept = F.concat(F.array_join(F.filter(separated, outside), ""), rest)
     return (
-        docs.join(found, F.col("doc_id").eqNullSafe(F.col("_hit_id")), "left")
+        keyed.join(found, F.col("_row") == F.col("_hit_row"), "left")
         .withColumn("text", F.when(hits.isNull(), text).otherwise(kept))
         .select(*docs.columns)
     )
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
-    found = (
-        find_passages(docs, items, size).where(F.size("hits") > 0).select(F.col("doc_id").alias("_hit_id"))
-    )
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_hit_id")), "left_anti")
+    """``docs`` without the texts that hold a benchmark passage, whether or not others share their doc_id."""
+    keyed = docs.withColumn("_row", row_key())
+    found = find_passages(keyed.select(F.col("_row").alias("doc_id"), "text"), items, size).where(F.size("hits") > 0)
+    return keyed.join(found.select(F.col("doc_id").alias("_hit_row")), F.col("_row") == F.col("_hit_row"), "left_anti").drop("_row")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

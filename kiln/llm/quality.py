@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.storage import table, written
+from kiln.llm.storage import row_key, table, written
 
 ROWS = 1 << 15  # rows of the vector table; tokens are hashed to them
 SIZE = 48  # numbers in a vector
@@ -202,16 +202,11 @@ def learnable(docs: DataFrame, labels: DataFrame, columns: list[str], max_sample
 
 
 def accept(docs: DataFrame, labels: DataFrame, threshold: float = ACCEPTED) -> DataFrame:
-    """``docs`` without those that score below ``threshold``.
-
-    Rows that share a doc_id stay if one of them is good enough.
-    """
-    good = (
-        written(quality_scores(docs, learnable(docs, labels, ["quality"])), "quality")
-        .where(F.col("score") >= threshold)
-        .select(F.col("doc_id").alias("_good_id"))
-    )
-    return docs.join(good, F.col("doc_id").eqNullSafe(F.col("_good_id")), "left_semi")
+    """``docs`` without the texts that score below ``threshold``, whether or not others share their doc_id."""
+    keyed = docs.withColumn("_row", row_key())
+    scores = written(quality_scores(keyed.select(F.col("_row").alias("doc_id"), "text"), learnable(docs, labels, ["quality"])), "quality")
+    good = scores.where(F.col("score") >= threshold).select(F.col("doc_id").alias("_good_row"))
+    return keyed.join(good, F.col("_row") == F.col("_good_row"), "left_semi").drop("_row")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

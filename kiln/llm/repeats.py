@@ -144,7 +144,8 @@ def _beside(texts: DataFrame, rows: DataFrame, column: str, how: str) -> DataFra
 
 def _repeated(found: DataFrame) -> DataFrame:
     """Key and place of the parts that occur twice."""
-    twice = found.groupBy("whole").count().where("count > 1").select("whole")
+    # Written first, so that Spark can split the join where one part has very many copies.
+    twice = written(found.groupBy("whole").count().where("count > 1").select("whole"), "repeated-parts")
     return found.join(twice, "whole", "left_semi").select("key", "place")
 
 
@@ -198,7 +199,10 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document is removed as repeated, and a digest of what is left."""
+    """How much of every document is removed as repeated, a digest of what is left, and that text.
+
+    Where a cut splits a character, ``text`` holds a replacement character.
+    """
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cut_repeats(table(spark, folder, "documents")).select(
         "doc_id",
@@ -206,4 +210,5 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )

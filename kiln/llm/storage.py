@@ -27,6 +27,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def row_key() -> Column:
+    """Tells the rows of documents apart by doc_id and text, so that different texts with the same id, or none, are different rows."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case the letters A to Z only."""
     return F.translate(text, UPPER, UPPER.lower())
