@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kiln.llm.storage import table, written
+from kiln.llm.word_ids import kept_in_worker
 
 CAPACITY = 2048
 STEP = 8  # lengths are rounded up to a multiple of this
 END_OF_TEXT = 1
-KNOWN_WORDS = 400_000  # words whose ids a task remembers
+KNOWN_WORDS = 400_000  # words, and pieces of words, whose ids a worker remembers
 SPACE_BYTE = "\u0120"  # how byte-level tokenizers spell a space
 WHITE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 SHARES = 1024  # parts in which the pieces of a class are ranked
@@ -61,9 +62,9 @@ class WordIds(dict):
 
     def learn(self, words: set[str]) -> None:
         """Encode the new ones of ``words``.  Those with special tokens or unprintable characters inside are left to be encoded whole."""
-        if len(self) > KNOWN_WORDS:
-            self.clear()
-            self.pieces.clear()
+        for known in (self, self.pieces):
+            if len(known) > KNOWN_WORDS:
+                known.clear()
         new = [w for w in words if w not in self and w.isprintable()]
         for token in self.special:
             if token in " ".join(new):
@@ -93,7 +94,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordIds(tokenizer)
+        known = kept_in_worker(f"packed words {tokenizer}", lambda: WordIds(tokenizer))
         for batch in batches:
             for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
                 words = [split_words(t or "") for t in part.column("text").to_pylist()]
