@@ -9,6 +9,7 @@ scan and skip row groups.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -211,29 +212,28 @@ def climate_report(spark: SparkSession, folder: str, station: str | None = None,
     ``upper`` carry the numbers.
     """
     m = tables.measurement(spark, folder)
-    count = station_count(spark, folder).select(
-        F.lit("station_count").alias("section"), F.lit("stations").alias("item"), F.lit(1).cast("bigint").alias("position"),
-        F.col("stations").cast("double").alias("value"), F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"),
+    # One pass over the readings gives the ranking, every station's temperatures and the latest date.
+    stations = m.groupBy("station").agg(
+        F.count("*").alias("observations"), F.min("tobs").alias("lowest"), F.max("tobs").alias("highest"),
+        F.avg("tobs").alias("average"), F.max("date").alias("latest"),
     )
-    activity = station_readings(m).select(
-        F.lit("activity").alias("section"), F.col("station").alias("item"), F.col("activity_rank").alias("position"),
-        F.col("observations").cast("double").alias("value"), F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"),
-    )
-    summary = temperature_summary(m, station)
-    temps = summary.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("lowest").alias("k"), F.lit(1).cast("bigint").alias("p"), F.col("lowest").alias("v")),
-                F.struct(F.lit("highest").alias("k"), F.lit(2).cast("bigint").alias("p"), F.col("highest").alias("v")),
-                F.struct(F.lit("average").alias("k"), F.lit(3).cast("bigint").alias("p"), F.col("average").alias("v")),
-            )
-        ).alias("t")
-    ).select(
-        F.lit("temperature").alias("section"), F.col("t.k").alias("item"), F.col("t.p").alias("position"),
-        F.col("t.v").alias("value"), F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"),
-    )
-    hist = station_tobs_histogram(m, station, anchor, bins).select(
-        F.lit("histogram").alias("section"), F.concat(F.lit("bin_"), F.col("bin")).alias("item"), F.col("bin").cast("bigint").alias("position"),
-        F.col("count").cast("double").alias("value"), "lower", "upper",
-    )
-    return count.unionByName(activity).unionByName(temps).unionByName(hist)
+    ranked = ordering.global_rank(stations, [F.col("observations").desc(), F.col("station").asc()], "activity_rank")
+    busiest, latest = ranked.agg(F.min_by("station", "activity_rank"), F.max("latest")).first()
+    code = busiest if station is None else station
+    extremes = ranked.where(F.col("station") == F.lit(code)).agg(*[F.max(c).alias(c) for c in ("lowest", "highest", "average")])
+
+    def section(name: str, df: DataFrame, item: Column, position, value, lower=None, upper=None) -> DataFrame:
+        numbers = {"value": value, "lower": lower, "upper": upper}
+        return df.select(
+            F.lit(name).alias("section"), item.alias("item"), F.lit(position).cast("bigint").alias("position"),
+            *[F.lit(c).cast("double").alias(n) for n, c in numbers.items()],
+        )
+
+    bins_found = station_tobs_histogram(m, code, latest if anchor is None else anchor, bins)
+    parts = [
+        section("station_count", station_count(spark, folder), F.lit("stations"), 1, F.col("stations")),
+        section("activity", ranked, F.col("station"), F.col("activity_rank"), F.col("observations")),
+        *[section("temperature", extremes, F.lit(c), i, F.col(c)) for i, c in enumerate(("lowest", "highest", "average"), 1)],
+        section("histogram", bins_found, F.concat(F.lit("bin_"), F.col("bin")), F.col("bin"), F.col("count"), F.col("lower"), F.col("upper")),
+    ]
+    return reduce(DataFrame.unionByName, parts)

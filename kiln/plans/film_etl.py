@@ -31,7 +31,7 @@ def bulk_load_ratings(
     checkpoint: str,
     max_files_per_trigger: int | None = files.DEFAULT_FILES_PER_BATCH,
 ) -> int:
-    """Append every raw ratings row unchanged to ``target``; returns the rows of this load.
+    """Append every raw ratings row unchanged to ``target``; returns the rows added by this call.
 
     The ratings are read as a stream, file by file, so a stopped load restarted with the
     same ``load_id`` and ``checkpoint`` continues where it stopped and the finished target
@@ -96,7 +96,7 @@ def film_etl(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ratings_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the raw ratings into a table of their own; one row with the rows loaded.
+    """Load the raw ratings into a table of their own; one row with the rows this call loaded.
 
     A call after a stop goes on with the same load; a rewritten source starts a new one.
     """

@@ -48,21 +48,25 @@ def _file_order():
     return Window.orderBy("file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``record_id, value`` of every line of text files, splittable across tasks.
+def _placed_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
+    """``block, line, value`` of every line of text files, splittable across tasks.
 
-    ``record_id`` rises in input order (file path, then position) but leaves gaps: it is the
-    rank of the line's block among all blocks, followed by the line's number in its task.
+    ``block`` ranks the blocks of all files in input order (file path, then position),
+    ``line`` rises within a block.
     """
-    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")]
+    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")]
+    reader = spark.read.option("lineSep", separator) if separator else spark.read
     # One row for each block of a file, so this window stays small for any input.
-    blocks = spark.read.text(path).select(*place).distinct()
-    ranks = blocks.withColumn("rank", F.row_number().over(Window.orderBy("file", "block")) - 1)
+    blocks = reader.text(path).select(*place).distinct()
+    ranks = blocks.withColumn("block", (F.row_number().over(Window.orderBy("file", "start")) - 1).cast("bigint"))
     in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    lines = spark.read.text(path).select(*place, in_task.alias("line"), "value")
-    return lines.join(ranks, ["file", "block"]).select(
-        (F.shiftleft(F.col("rank").cast("bigint"), 33) + F.col("line")).alias("record_id"), "value"
-    )
+    lines = reader.text(path).select(*place, in_task.alias("line"), "value")
+    return lines.join(ranks, ["file", "start"]).select("file", "block", "line", "value")
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``record_id, value`` of every line; ids rise in input order but leave gaps."""
+    return _placed_lines(spark, path).select((F.shiftleft("block", 33) + F.col("line")).alias("record_id"), "value")
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -85,27 +89,64 @@ def read_record_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.where(valid).select("record_id", F.col("value").alias("body"))
 
 
+def _csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """``file, first, record``: the text of every CSV record, whose quoted fields may hold line feeds.
+
+    A line begins a record if an even number of quotes precedes it in its file.  Quotes are
+    counted by block, added up over the blocks, one row each, and then over the lines of
+    each block, so that a file is read by many tasks.  ``first`` marks a file's first record.
+    """
+    lines = _placed_lines(spark, path, "\n").withColumn("quotes", F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit(""))))
+    earlier_blocks = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_lines = Window.partitionBy("file", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = earlier_lines.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = lines.groupBy("file", "block").agg(F.sum("quotes").alias("quotes"))
+    sums = sums.select("file", "block", F.coalesce(F.sum("quotes").over(earlier_blocks), F.lit(0)).alias("before"))
+    open_ = (F.col("before") + F.coalesce(F.sum("quotes").over(earlier_lines), F.lit(0))) % 2 == 1
+    begun = lines.join(sums, ["file", "block"]).withColumn("begins", ~open_)
+    numbered = begun.withColumn("number", F.count_if("begins").over(so_far))
+    # Lines before the first record of a block belong to the last record of the blocks before it.
+    last = numbered.groupBy("file", "block").agg(F.max("number").alias("records"))
+    holder = F.last(F.when(F.col("records") > 0, F.struct("block", "records")), ignorenulls=True).over(earlier_blocks)
+    owner = last.select("file", "block", holder.alias("holder"))
+    own = F.col("number") > 0
+    placed = numbered.join(owner, ["file", "block"]).select(
+        "file",
+        F.when(own, F.col("block")).otherwise(F.col("holder.block")).alias("at"),
+        F.when(own, F.col("number")).otherwise(F.col("holder.records")).alias("number"),
+        F.struct("block", "line", "value").alias("part"),
+    )
+    text = F.array_join(F.transform(F.array_sort(F.collect_list("part")), lambda p: p["value"]), "\n")
+    records = placed.groupBy("file", "at", "number").agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
+    starts = placed.groupBy("file").agg(F.min(F.struct("at", "number")).alias("start"))
+    return records.join(starts, "file").select("file", (F.struct("at", "number") == F.col("start")).alias("first"), "record")
+
+
 def read_text_csv(
     spark: SparkSession,
     path: str,
     columns: Sequence[str] | None = None,
     missing: Sequence[str] = MISSING_TOKENS,
-    multiline: bool = True,
 ) -> DataFrame:
-    """A CSV file with a header, every column as text, missing-value tokens as NULL.
+    """CSV files with a header line each, every column as text, missing-value tokens as NULL.
 
-    ``multiline`` allows quoted free text with line breaks; it makes each file one task, so
-    turn it off for large, plain files.  ``columns`` keeps only those columns.
+    Fields are separated by commas and stand in double quotes, doubled inside, if they hold
+    quotes, commas or line breaks.  Large files are read by many tasks.  A record with too
+    few fields has NULL at its end, one with too many fails the job; blank lines are
+    skipped.  ``columns`` keeps only those columns.
     """
-    df = (
-        spark.read.option("header", "true")
-        .option("escape", '"')
-        .option("multiLine", str(multiline).lower())
-        .option("inferSchema", "false")
-        .csv(path)
-    )
-    keep = list(columns) if columns is not None else df.columns
-    tokens = list(missing)
-    return df.select(
-        *[F.when(F.col(f"`{c}`").isin(*tokens), F.lit(None)).otherwise(F.col(f"`{c}`")).cast("string").alias(c) for c in keep]
-    )
+    header = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").csv(path).columns
+    options = {"quote": '"', "escape": '"', "multiLine": "true", "lineSep": "\n", "columnNameOfCorruptRecord": "__corrupt"}
+    record = F.col("record")
+    commas = F.regexp_replace(F.regexp_replace(record, '"[^"]*"', ""), "[^,]+", "")
+    message = F.concat(F.lit(f"more than {len(header)} fields in record: "), F.substring(record, 1, 200))
+    fits = F.when(F.length(commas) < len(header), True).otherwise(F.raise_error(message).cast("boolean"))
+    rows = _csv_records(spark, path).where("not first and record != ''").where(fits)
+    fields = F.from_csv(record, ", ".join(f"c{i} string" for i in range(len(header))), options)
+    parsed = rows.select(F.explode(F.array(fields)).alias("r"))
+
+    def value(name: str):
+        text = F.col("r")[f"c{header.index(name)}"]
+        return F.when(~text.isin(*missing), text).alias(name)
+
+    return parsed.select(*[value(c) for c in (header if columns is None else columns)])

@@ -23,6 +23,19 @@ def test_dry_spells_end_at_wet_missing_and_unknown_days(spark):
     ]
 
 
+@pytest.mark.parametrize("station", [None, "nowhere"])
+def test_climate_report_repeats_the_single_reports(spark, sf001, station):
+    sections = {}
+    for r in climate.climate_report(spark, sf001, station).collect():
+        sections.setdefault(r.section, {})[r.position] = (r.item, r.value, r.lower, r.upper)
+    assert sections.pop("station_count") == {1: ("stations", climate.station_count(spark, sf001).first()[0], None, None)}
+    assert sections.pop("activity") == {r.activity_rank: (r.station, r.observations, None, None) for r in climate.station_activity(spark, sf001).collect()}
+    top = climate.top_station_temperatures(spark, sf001, station).first()
+    assert sections.pop("temperature") == {i: (n, top[n], None, None) for i, n in enumerate(("lowest", "highest", "average"), 1)}
+    bins = climate.top_station_tobs_histogram(spark, sf001, station).collect()
+    assert sections == ({"histogram": {r.bin: (f"bin_{r.bin}", r["count"], r.lower, r.upper) for r in bins}} if bins else {})
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_quarantine_accounts_for_every_row(spark, tmp_path, name):
     rows = tables.film_catalog(spark, os.path.join(os.environ["TEST_DATA_DIR"], name))

@@ -1,8 +1,13 @@
 """Readers of raw record files and text CSV files, on small files the tests write."""
 
+import csv
 import json
 import os
+import random
 import tempfile
+from collections import Counter
+
+import pytest
 
 from kiln.operators import records as R
 from kiln.plans import infobox
@@ -47,3 +52,36 @@ def test_text_csv_reads_text_and_missing_tokens(spark):
     assert [r.id for r in rows] == ["1", "2", "3"]
     assert rows[0].budget is None and rows[2].budget is None and rows[2].overview is None
     assert rows[1].overview == 'two\nlines, and "quotes"' and rows[1].budget == "1000"
+
+
+@pytest.mark.parametrize("size", ["900", "64m"])
+def test_csv_of_many_lines_is_read_by_many_tasks(spark, size):
+    folder = tempfile.mkdtemp(prefix="kiln-raw-")
+    rng = random.Random(8)
+    # Made-up fields from signs that matter in CSV files; some records span several blocks.
+    signs = ["a", " ", ",", '"', '""', "\n", "\r\n", "\r", "\\", "é", "\u2028", "'", "\t"]
+    rows = [[str(i), *("".join(rng.choices(signs, k=rng.choice([0, 1, 5, 30]))) for _ in range(3))] for i in range(400)]
+    rows += [["400", "x\n" * 900, "NA", " NA "], ["401", "None", "nan", '"']]
+    for name, part in (("a.csv", rows[:250]), ("b.csv", rows[250:])):
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            csv.writer(f, lineterminator="\n" if name == "a.csv" else "\r\n").writerows([["id", "one", "two", "three"], *part])
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        found = Counter(map(tuple, raw.read_text_csv(spark, folder).collect()))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert found == Counter(tuple(None if v in raw.MISSING_TOKENS else v for v in row) for row in rows)
+
+
+def test_csv_records_with_too_few_or_too_many_fields(spark):
+    folder = tempfile.mkdtemp(prefix="kiln-raw-")
+    write(os.path.join(folder, "short.csv"), 'a,b,c\n1,"x,\ny"\n\n2\n')
+    assert sorted(map(tuple, raw.read_text_csv(spark, os.path.join(folder, "short.csv")).collect())) == [("1", "x,\ny", None), ("2", None, None)]
+    write(os.path.join(folder, "long.csv"), "a,b\n1,2\n1,2,\n")
+    with pytest.raises(Exception, match="more than 2 fields"):
+        raw.read_text_csv(spark, os.path.join(folder, "long.csv")).collect()
+    write(os.path.join(folder, "none.csv"), "a,b\n")
+    assert raw.read_text_csv(spark, os.path.join(folder, "none.csv"), columns=["b"]).collect() == []

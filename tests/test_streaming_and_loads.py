@@ -110,7 +110,8 @@ def test_bulk_load_restarts_without_loss_or_duplicates(spark, odd):
     second.repartition(2).write.mode("append").parquet(table)
     source = spark.read.parquet(table)
     total = source.count()
-    assert film_etl.bulk_load_ratings(spark, f"{work}/source", target, "run", ckpt, max_files_per_trigger=1) == total
+    assert film_etl.bulk_load_ratings(spark, f"{work}/source", target, "run", ckpt, max_files_per_trigger=1) == total - early
+    assert film_etl.bulk_load_ratings(spark, f"{work}/source", target, "run", ckpt) == 0
     result = sinks.read_loaded(spark, target)
     assert result.columns == ["userId", "movieId", "rating", "timestamp"]
     assert result.exceptAll(source).count() == 0 and source.exceptAll(result).count() == 0
