@@ -38,6 +38,7 @@ MAGIC = b"IDPLANES"
 TRAILER = "<QQQQ8s"
 READ_AT_ONCE = 1 << 20  # ids
 END_OF_TEXT = 0
+KNOWN_WORDS = 900_000  # about 150 MB in each worker, twice that at most
 
 
 def to_planes(ids: np.ndarray, bits: int) -> list[bytes]:
@@ -142,7 +143,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int = E
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = kept_in_worker(f"tokens {tokenizer}", lambda: ByteTokens(tokenizer))
-        known = kept_in_worker(f"words {tokenizer}", lambda: WordIds(tokens.encode_words))
+        known = kept_in_worker(f"words {tokenizer}", lambda: WordIds(tokens.encode_words, KNOWN_WORDS))
         path, writer, last = f"{folder}/{uuid4().hex}.ids", None, struct.pack("<I", end)
         for batch in batches:
             for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):

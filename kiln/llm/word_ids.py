@@ -98,12 +98,12 @@ class WordIds(dict):
     give None as well.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes | None]]):
-        self.encode_words, self.size, self.older = encode_words, 0, {}
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes | None]], most: int = KNOWN_WORDS):
+        self.encode_words, self.most, self.size, self.older = encode_words, most, 0, {}
 
     def learn(self, texts: list[list[str]]) -> None:
         """Make sure that all words of ``texts`` are known."""
-        if self.size > KNOWN_WORDS:
+        if self.size > self.most:
             self.older, self.size = dict(self), 0
             self.clear()
         missing = [w for w in set(chain.from_iterable(texts)) if w not in self]
