@@ -20,6 +20,7 @@ from kiln.streaming.incremental import compact, current_state, run_incremental
 FILM_STATE = "movieId bigint, rows bigint, rated bigint, rating_sum double"
 DAY_USER_STATE = "day date, userId bigint, rows bigint"
 DATE_STATION_STATE = "date date, station string, readings bigint, prcp_sum double, max_tobs double"
+USER_FILM_STATE = "userId bigint, movieId bigint, rating double, timestamp bigint"
 
 
 def film_totals_stream(ratings_stream: DataFrame) -> DataFrame:
@@ -72,6 +73,18 @@ def daily_network(state: DataFrame) -> DataFrame:
     )
 
 
+def newest_rating_stream(ratings_stream: DataFrame) -> DataFrame:
+    """The newest rating of each user and film, the highest of several given at that time.
+
+    The result depends on the rows alone, not on their order: a late row can't replace a
+    newer one, and a repeated row changes nothing.
+    """
+    newest = F.max(F.struct("timestamp", "rating")).alias("newest")
+    return ratings_stream.dropna(subset=["userId", "movieId", "rating"]).groupBy("userId", "movieId").agg(newest).select(
+        "userId", "movieId", "newest.rating", "newest.timestamp"
+    )
+
+
 def ratings_distribution_job(spark: SparkSession, folder: str, state_dir: str, max_files_per_trigger=files.DEFAULT_FILES_PER_BATCH, on_batch=None) -> DataFrame:
     stream = files.read_table_stream(spark, folder, "ratings", max_files_per_trigger)
     run_incremental(film_totals_stream(stream), state_dir, on_batch)
@@ -93,6 +106,13 @@ def measurement_daily_job(spark: SparkSession, folder: str, state_dir: str, max_
     return daily_network(current_state(spark, state_dir, ["date", "station"], DATE_STATION_STATE))
 
 
+def current_ratings_job(spark: SparkSession, folder: str, state_dir: str, max_files_per_trigger=files.DEFAULT_FILES_PER_BATCH, on_batch=None) -> DataFrame:
+    stream = files.read_table_stream(spark, folder, "ratings", max_files_per_trigger)
+    run_incremental(newest_rating_stream(stream), state_dir, on_batch)
+    compact(spark, state_dir, ["userId", "movieId"], USER_FILM_STATE)
+    return current_state(spark, state_dir, ["userId", "movieId"], USER_FILM_STATE)
+
+
 def _state_dir(spark: SparkSession, job: str, folder: str, table: str) -> str:
     return work_path(spark, "streams", f"{job}-{files.table_version(spark, folder, table)}")
 
@@ -116,3 +136,8 @@ def ratings_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
 def measurement_stream_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily network summary maintained from the station readings stream."""
     return measurement_daily_job(spark, folder, _state_dir(spark, "measurement_daily", folder, "measurement"))
+
+
+def current_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The rating that each user last gave each film, kept up to date from the ratings stream."""
+    return current_ratings_job(spark, folder, _state_dir(spark, "current_ratings", folder, "ratings"))
