@@ -98,29 +98,83 @@ def constant_columns(df: DataFrame) -> DataFrame:
     )
 
 
+CUTS = 1000  # parts into which a range of values is cut at each step of the search for quartiles
+
+
+def _cuts(value: Column, accuracy: int) -> Column:
+    return F.percentile_approx(value, [i / CUTS for i in range(CUTS + 1)], accuracy)
+
+
+def exact_ranks(df: DataFrame, c: str, ranks: Sequence[int], count: int, cuts: Sequence[float]) -> dict[int, float]:
+    """The values of the double column ``c`` at ``ranks`` (from 0) in ascending order.
+
+    ``count`` is the number of values and ``cuts`` their approximate CUTS-quantiles.  Each step
+    counts the values around the two cuts beside each rank, which settles ranks that fall on a
+    cut, and cuts the range between them anew.  That range holds some hundredth of the values at most, so
+    a few steps do for any number of them, and no step holds more than its cuts in memory.
+    """
+    v = F.col(c)
+    inside = {k: (None, None, 0, count, cuts) for k in ranks}  # range, values up to it, values in it, its cuts
+    found = {}
+    while inside:
+        spans = {}
+        for k, (low, high, before, size, cuts) in inside.items():
+            place = (k - before) * CUTS // max(1, size - 1)
+            spans[k] = (cuts[place - 1] if place > 1 else low, cuts[place + 2] if place + 2 < CUTS else high)
+        number = {span: i for i, span in enumerate(dict.fromkeys(spans.values()))}
+        steps = []
+        for (low, high), i in number.items():
+            above = F.lit(True) if low is None else v > F.lit(low)
+            below = F.lit(True) if high is None else v < F.lit(high)
+            steps += [
+                F.count_if(F.lit(False) if low is None else v < F.lit(low)).alias(f"under_low{i}"),
+                F.count_if(~above & v.isNotNull()).alias(f"to_low{i}"),
+                F.count_if(below & v.isNotNull()).alias(f"under_high{i}"),
+                F.count_if(F.lit(False) if high is None else v <= F.lit(high)).alias(f"to_high{i}"),
+                _cuts(F.when(above & below, v), 10 * CUTS).alias(f"cuts{i}"),
+            ]
+        counted = df.agg(*steps).first()
+        for k, (low, high) in spans.items():
+            under_low, to_low, under_high, to_high, cuts = (counted[f"{name}{number[low, high]}"] for name in ("under_low", "to_low", "under_high", "to_high", "cuts"))
+            if under_low <= k < to_low:
+                found[k] = low
+            elif to_low <= k < under_high:
+                inside[k] = (low, high, to_low, under_high - to_low, cuts)
+                if cuts[0] == cuts[-1]:
+                    found[k] = cuts[0]
+            elif under_high <= k < to_high:
+                found[k] = high
+            else:
+                raise ArithmeticError(f"The values of {c} changed while they were counted.")
+        inside = {k: span for k, span in inside.items() if k not in found}
+    return found
+
+
 def describe(df: DataFrame, c: str, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample standard deviation, min, quartiles and max of ``c``.
 
-    Exact quartiles interpolate linearly at position q*(n-1) of the sorted values;
-    ``percentile`` keeps a count per distinct value, which suits ratings, temperatures and
-    rainfall.  For high-cardinality columns pass ``exact=False``: quartiles then come from a
-    mergeable quantile summary with rank error at most n / ``accuracy``.
+    Exact quartiles interpolate linearly at position q*(n-1) of the sorted values and are
+    found by narrowing (``exact_ranks``), which reads the column two or more times.  With
+    ``exact=False`` one pass does: quartiles then come from a mergeable quantile summary with
+    rank error at most n / ``accuracy``.
     """
-    v = F.col(c).cast("double")
-
-    def quartile(q: float):
-        return F.percentile(v, F.lit(q)) if exact else F.percentile_approx(v, q, accuracy).cast("double")
-
-    return df.agg(
-        F.count(v).alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        quartile(0.25).alias("p25"),
-        quartile(0.5).alias("p50"),
-        quartile(0.75).alias("p75"),
-        F.max(v).alias("max"),
-    )
+    values = df.select(F.col(c).cast("double").alias("v"))
+    summary = [
+        F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"), F.min("v").alias("min"),
+        F.max("v").alias("max"),
+    ]
+    quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    columns = ["count", "mean", "std", "min", *quartiles, "max"]
+    if not exact:
+        return values.agg(*summary, *[F.percentile_approx("v", q, accuracy).alias(name) for name, q in quartiles.items()]).select(*columns)
+    row = values.agg(*summary, _cuts(F.col("v"), 10 * CUTS).alias("cuts")).first().asDict()
+    places = {name: divmod(q * (row["count"] - 1), 1) for name, q in quartiles.items()} if row["count"] else {}
+    ranks = sorted({int(k) + more for k, rest in places.values() for more in ((0, 1) if rest else (0,))})
+    at = exact_ranks(values, "v", ranks, row["count"], row["cuts"])
+    for name, (k, rest) in places.items():
+        row[name] = at[int(k)] * (1 - rest) + at[int(k) + 1] * rest if rest else at[int(k)]
+    schema = ", ".join(f"{name} {'bigint' if name == 'count' else 'double'}" for name in columns)
+    return df.sparkSession.createDataFrame([tuple(row.get(name) for name in columns)], schema)
 
 
 def min_max_avg(df: DataFrame, c: str, names: Sequence[str] = ("min", "max", "avg")) -> DataFrame:
