@@ -98,11 +98,12 @@ def constant_columns(df: DataFrame) -> DataFrame:
     )
 
 
-CUTS = 1000  # parts into which a range of values is cut at each step of the search for quartiles
+CUTS = 200  # parts into which a range of values is cut at each step of the search for quartiles
 
 
 def _cuts(value: Column, accuracy: int) -> Column:
-    return F.percentile_approx(value, [i / CUTS for i in range(CUTS + 1)], accuracy)
+    shares = F.expr(f"array({', '.join(f'{i / CUTS}D' for i in range(CUTS + 1))})")  # as text, since building each literal by itself takes seconds
+    return F.percentile_approx(value, shares, accuracy)
 
 
 def exact_ranks(df: DataFrame, c: str, ranks: Sequence[int], count: int, cuts: Sequence[float]) -> dict[int, float]:
@@ -110,7 +111,7 @@ def exact_ranks(df: DataFrame, c: str, ranks: Sequence[int], count: int, cuts: S
 
     ``count`` is the number of values and ``cuts`` their approximate CUTS-quantiles.  Each step
     counts the values around the two cuts beside each rank, which settles ranks that fall on a
-    cut, and cuts the range between them anew.  That range holds some hundredth of the values at most, so
+    cut, and cuts the range between them anew.  That range holds a fiftieth of the values at most, so
     a few steps do for any number of them, and no step holds more than its cuts in memory.
     """
     v = F.col(c)
