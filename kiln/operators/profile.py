@@ -121,7 +121,13 @@ def exact_ranks(df: DataFrame, c: str, ranks: Sequence[int], count: int, cuts: S
         spans = {}
         for k, (low, high, before, size, cuts) in inside.items():
             place = (k - before) * CUTS // max(1, size - 1)
-            spans[k] = (cuts[place - 1] if place > 1 else low, cuts[place + 2] if place + 2 < CUTS else high)
+            span = (cuts[place - 1] if place > 1 else low, cuts[place + 2] if place + 2 < CUTS else high)
+            if span[0] is not None and span[0] == span[1]:  # cuts are off by a tenth of a part at most
+                found[k] = span[0]
+            else:
+                spans[k] = span
+        if not spans:
+            break
         number = {span: i for i, span in enumerate(dict.fromkeys(spans.values()))}
         steps = []
         for (low, high), i in number.items():
@@ -155,7 +161,7 @@ def describe(df: DataFrame, c: str, exact: bool = True, accuracy: int = 10000) -
     """Count, mean, sample standard deviation, min, quartiles and max of ``c``.
 
     Exact quartiles interpolate linearly at position q*(n-1) of the sorted values and are
-    found by narrowing (``exact_ranks``), which reads the column two or more times.  With
+    found by narrowing (``exact_ranks``), which reads the column again where a quartile is no common value.  With
     ``exact=False`` one pass does: quartiles then come from a mergeable quantile summary with
     rank error at most n / ``accuracy``.
     """

@@ -121,14 +121,13 @@ def catalogue_bad_adult_rows(raw: DataFrame) -> DataFrame:
 def duplicate_ids(raw: DataFrame, key: str = "id") -> DataFrame:
     """Keys occurring in two or more rows, with how many distinct rows they hold.
 
-    Distinct rows compare every column, NULL equal to NULL (grouping semantics).
+    Distinct rows compare every column, NULL equal to NULL (grouping semantics).  Repeated
+    keys are found first, so that only their rows are moved whole.
     """
+    repeated = raw.groupBy(F.col(key).alias("repeated_key")).count().where("count >= 2")
+    rows = raw.join(repeated, F.col(key).eqNullSafe(F.col("repeated_key")), "left_semi")
     everything = F.struct(*[F.col(f"`{c}`") for c in raw.columns])
-    return (
-        raw.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(everything).alias("distinct_rows"))
-        .filter(F.col("copies") >= 2)
-    )
+    return rows.groupBy(key).agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(everything).alias("distinct_rows"))
 
 
 # ---------------------------------------------------------------- queries over a folder

@@ -206,11 +206,8 @@ def film_value_fallback(spark: SparkSession, folder: str) -> DataFrame:
 def language_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Frequencies of infobox languages and catalogue original languages over matched pairs."""
     pairs = source_pairs(spark, folder)
-    wiki = profile.value_counts(pairs.select(F.col("language").alias("value")), "value", dropna=False, count_name="pairs")
-    kaggle = profile.value_counts(pairs.select(F.col("original_language").alias("value")), "value", dropna=False, count_name="pairs")
-    return wiki.select(F.lit("wiki").alias("source"), "value", "pairs").unionByName(
-        kaggle.select(F.lit("kaggle").alias("source"), "value", "pairs")
-    )
+    sides = [F.struct(F.lit(source).alias("source"), F.col(c).alias("value")) for source, c in (("wiki", "language"), ("kaggle", "original_language"))]
+    return pairs.select(F.inline(F.array(*sides))).groupBy("source", "value").agg(F.count("*").alias("pairs"))
 
 
 def reconcile_films(spark: SparkSession, folder: str) -> DataFrame:
