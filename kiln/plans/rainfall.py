@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kiln.sources import tables
 
-STATIONS_AT_ONCE = 256  # whose distances to all others are held in memory together
+STATIONS_AT_ONCE = 32  # whose distances to all others are held in memory together
 
 
 def nearest(here: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -31,7 +31,8 @@ def fill_day(day: pa.Table) -> pa.Table:
     """All stations of one day: those without a value take that of the nearest station with one."""
     day = day.sort_by("station")
     own, places = day["own"].to_numpy(), np.column_stack([day[c].to_numpy() for c in "xyz"])
-    known, lacking = np.flatnonzero(~np.isnan(own)), np.flatnonzero(np.isnan(own))
+    placed = ~np.isnan(places).any(axis=1)
+    known, lacking = np.flatnonzero(~np.isnan(own) & placed), np.flatnonzero(np.isnan(own) & placed)
     source = np.arange(len(own))
     if len(known) and len(lacking):
         source[lacking] = known[nearest(places[lacking], places[known])]
@@ -44,7 +45,8 @@ def daily_rain(measurement: DataFrame, station: DataFrame) -> DataFrame:
 
     A station's own value is the mean of the day's readings.  Without one it takes the own
     value of the nearest station that has one that day (the smaller code of two equally
-    near), named by ``source``; both are NULL if there is none.  Readings are added up by
+    near), named by ``source``; both are NULL if there is none.  A
+    station without coordinates has and gives no filled values.  Readings are added up by
     station and day first, so a day's task holds at most one row for each station.
     """
     lat, lon = F.radians("latitude"), F.radians("longitude")

@@ -79,6 +79,14 @@ def test_rain_across_the_date_line_and_with_ties(spark):
     assert rainfall.daily_rain(m.limit(0), s).count() == 0
 
 
+def test_rain_of_a_station_without_coordinates(spark):
+    day = dt.date(2020, 1, 1)
+    m = spark.createDataFrame([("a", day, None), ("b", day, 2.0), ("c", day, 3.0), ("d", day, None)], "station string, date date, prcp double")
+    s = spark.createDataFrame([("a", 0.0, 0.0), ("b", None, 0.0), ("c", 50.0, 0.0), ("d", None, None)], "station string, latitude double, longitude double")
+    found = {tuple(r) for r in rainfall.daily_rain(m, s).collect()}
+    assert found == {("a", day, 3.0, "c"), ("b", day, 2.0, "b"), ("c", day, 3.0, "c"), ("d", day, None, None)}
+
+
 def plain_people(films, catalogue, ratings):
     ids, given, seen = defaultdict(set), defaultdict(list), defaultdict(dict)
     for r in catalogue:
