@@ -61,7 +61,7 @@ def _placed_lines(spark: SparkSession, path: str, separator: str | None = None)
     ranks = blocks.withColumn("block", (F.row_number().over(Window.orderBy("file", "start")) - 1).cast("bigint"))
     in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     lines = reader.text(path).select(*place, in_task.alias("line"), "value")
-    return lines.join(ranks, ["file", "start"]).select("file", "block", "line", "value")
+    return lines.join(F.broadcast(ranks), ["file", "start"]).select("file", "block", "line", "value")
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -95,6 +95,7 @@ def _csv_records(spark: SparkSession, path: str) -> DataFrame:
     A line begins a record if an even number of quotes precedes it in its file.  Quotes are
     counted by block, added up over the blocks, one row each, and then over the lines of
     each block, so that a file is read by many tasks.  ``first`` marks a file's first record.
+    What is known of blocks and files, one row each, goes to the lines, which stay spread.
     """
     lines = _placed_lines(spark, path, "\n").withColumn("quotes", F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit(""))))
     earlier_blocks = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -103,14 +104,14 @@ def _csv_records(spark: SparkSession, path: str) -> DataFrame:
     sums = lines.groupBy("file", "block").agg(F.sum("quotes").alias("quotes"))
     sums = sums.select("file", "block", F.coalesce(F.sum("quotes").over(earlier_blocks), F.lit(0)).alias("before"))
     open_ = (F.col("before") + F.coalesce(F.sum("quotes").over(earlier_lines), F.lit(0))) % 2 == 1
-    begun = lines.join(sums, ["file", "block"]).withColumn("begins", ~open_)
+    begun = lines.join(F.broadcast(sums), ["file", "block"]).withColumn("begins", ~open_)
     numbered = begun.withColumn("number", F.count_if("begins").over(so_far))
     # Lines before the first record of a block belong to the last record of the blocks before it.
     last = numbered.groupBy("file", "block").agg(F.max("number").alias("records"))
     holder = F.last(F.when(F.col("records") > 0, F.struct("block", "records")), ignorenulls=True).over(earlier_blocks)
     owner = last.select("file", "block", holder.alias("holder"))
     own = F.col("number") > 0
-    placed = numbered.join(owner, ["file", "block"]).select(
+    placed = numbered.join(F.broadcast(owner), ["file", "block"]).select(
         "file",
         F.when(own, F.col("block")).otherwise(F.col("holder.block")).alias("at"),
         F.when(own, F.col("number")).otherwise(F.col("holder.records")).alias("number"),
@@ -119,7 +120,7 @@ def _csv_records(spark: SparkSession, path: str) -> DataFrame:
     text = F.array_join(F.transform(F.array_sort(F.collect_list("part")), lambda p: p["value"]), "\n")
     records = placed.groupBy("file", "at", "number").agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
     starts = placed.groupBy("file").agg(F.min(F.struct("at", "number")).alias("start"))
-    return records.join(starts, "file").select("file", (F.struct("at", "number") == F.col("start")).alias("first"), "record")
+    return records.join(F.broadcast(starts), "file").select("file", (F.struct("at", "number") == F.col("start")).alias("first"), "record")
 
 
 def read_text_csv(
