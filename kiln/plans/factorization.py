@@ -21,7 +21,7 @@ RANK = 10
 ITERATIONS = 10
 REGULARIZATION = 0.1
 DAMPING = 5  # a film's offset counts as if it had so many more ratings equal to the mean
-BLOCK_ROWS = 1_000_000
+BLOCK_ROWS = 30_000_000  # about 400 MB; every round sends a film's factors to each block that holds a rater, so fewer blocks move less
 
 
 def rating_rows(ratings: DataFrame) -> DataFrame:
@@ -40,6 +40,11 @@ def dot(a: Column, b: Column) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
 
 
+def rating_blocks(count: int) -> int:
+    """Into how many blocks ``count`` ratings are dealt, by user and by film."""
+    return max(10, count // BLOCK_ROWS)
+
+
 @dataclass(frozen=True)
 class RatingModel:
     """The mean rating, ``films`` (movieId, film_offset, factors) and ``users`` (userId, factors)."""
@@ -76,7 +81,7 @@ def fit_factors(
     if not count:
         users = rows.select("userId", F.array(F.lit(0.0).cast("float")).alias("factors"))
         return RatingModel(mean, offsets.withColumn("factors", F.array(F.lit(0.0).cast("float"))), users)
-    blocks = max(10, count // BLOCK_ROWS)
+    blocks = rating_blocks(count)
     als = ALS(
         rank=rank,
         maxIter=iterations,

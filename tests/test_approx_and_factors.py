@@ -91,3 +91,8 @@ def test_factorization_holds_all_that_a_prediction_needs(spark, sf0001):
     parts = {(r.part, r.id): r for r in rows}
     film, user = parts["film", one.movieId], parts["user", one.userId]
     assert one.prediction == pytest.approx(mean + film.value + sum(x * y for x, y in zip(film.factors, user.factors)), abs=1e-4)
+
+
+def test_blocks_grow_slower_than_the_factors_sent_between_them():
+    assert factorization.rating_blocks(1000) == factorization.rating_blocks(120_000_000) == 10
+    assert factorization.rating_blocks(720_000_000) <= 24
