@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+import re
+import unicodedata
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +24,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kiln.llm.storage import table, written
-from kiln.llm.word_ids import kept_in_worker
+from kiln.llm.word_ids import LETTERS, kept_in_worker, packed
 
 CAPACITY = 2048
 STEP = 8  # lengths are rounded up to a multiple of this
 END_OF_TEXT = 1
-KNOWN_WORDS = 400_000  # words, and pieces of words, whose ids a worker remembers
-SPACE_BYTE = "\u0120"  # how byte-level tokenizers spell a space
+KNOWN_WORDS = 800_000  # words, or pieces of words, whose ids a worker remembers
+# What the classes in a tokenizer's pattern hold of the first 256 characters. Python's own
+# patterns find these faster than those that know all of Unicode.
+LATIN = {r"\p{L}": "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", r"\p{N}": "0-9\xb2\xb3\xb9\xbc-\xbe", r"\s": "\t-\r \x85\xa0"}
 WHITE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 SHARES = 1024  # parts in which the pieces of a class are ranked
 
 
+def normal(text: str) -> str:
+    """``text`` composed and in lower case, letter by letter: a capital sigma has one small form, also at a word's end."""
+    return unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+
+
 def split_words(text: str) -> list[str]:
     """The words between white space.  Unlike ``str.split``, keeps the separators U+001C to U+001F, which have tokens."""
     if any(c in text for c in "\x1c\x1d\x1e\x1f"):
@@ -41,49 +50,53 @@ def split_words(text: str) -> list[str]:
 
 
 class WordIds(dict):
-    """Token ids of white-space separated words, as bytes.
+    """Token ids, as bytes, of words and of pieces of words, each by itself.
 
-    For tokenizers that drop white space, then split by a pattern and encode each piece by
-    itself, so that a text's ids are those of its words' pieces.  Each piece is encoded once.
+    For tokenizers that compose and lower-case letters, drop white space, then split by a
+    pattern and encode each piece by itself, so that a text's ids are those of its pieces.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        split = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]
-        self.split = regex.compile(split["pattern"]["Regex"]).findall
-        self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces: dict[str, bytes] = {}
+        pattern = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.pieces = regex.compile(pattern).findall
+        for kind, letters in LATIN.items():
+            pattern = pattern.replace(kind, letters)
+        self.latin_pieces = re.compile(pattern).findall
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.has_special = re.compile("|".join(special) or r"(?!)").search
 
     def __missing__(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def learn(self, words: set[str]) -> None:
-        """Encode the new ones of ``words``.  Those with special tokens or unprintable characters inside are left to be encoded whole."""
-        for known in (self, self.pieces):
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-        new = [w for w in words if w not in self and w.isprintable()]
-        for token in self.special:
-            if token in " ".join(new):
-                new = [w for w in new if token not in w]
-        if not new:
-            return
-        normal = self.tokenizer.normalizer.normalize_str(" ".join(new)).split(" ")
-        split = [[w] if w.isalpha() else self.split(w) for w in normal]
-        pieces = [p for p in {p for ps in split for p in ps} if p not in self.pieces]
-        if pieces:
-            spelled = self.bytes.pre_tokenize_str(" ".join(pieces))[0][0].split(SPACE_BYTE)
-            encode = self.tokenizer.model.tokenize
-            for piece, letters in zip(pieces, spelled, strict=True):
-                self.pieces[piece] = np.array([t.id for t in encode(letters)], "<u4").tobytes()
-        for word, ps in zip(new, split, strict=True):
-            self[word] = self.pieces[ps[0]] if len(ps) == 1 else b"".join(map(self.pieces.__getitem__, ps))
+        """Encode a new word.  Most are plain letters, which need no more than the tokenizer's model."""
+        if word.isalpha() and word == (word.lower() if word.isascii() else normal(word)) and not self.has_special(word):
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(LETTERS)
+            ids = [t.id for t in self.tokenizer.model.tokenize(letters)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        self[word] = packed(ids)
+        return self[word]
+
+    def split(self, text: str) -> list[str]:
+        """The pieces of ``text``, or its words if it holds special tokens or characters that Python may not know."""
+        if self.has_special(text):
+            return split_words(text)
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            pieces = self.pieces(normal(text))
+            return pieces if "".join(pieces).isprintable() else split_words(text)
+        return self.latin_pieces(text.lower())
+
+    def learn(self, words: Iterable[str]) -> list[bytes]:
+        """The ids of each word.  New words are encoded and remembered, until there are too many."""
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        return list(map(self.__getitem__, words))
 
     def of(self, words: list[str]) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4")
+        return np.frombuffer(b"".join(self.learn(words)), "<u4")
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = END_OF_TEXT) -> DataFrame:
@@ -97,8 +110,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end:
         known = kept_in_worker(f"packed words {tokenizer}", lambda: WordIds(tokenizer))
         for batch in batches:
             for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                words = [split_words(t or "") for t in part.column("text").to_pylist()]
-                known.learn({w for ws in words for w in ws})
+                words = [known.split(t or "") for t in part.column("text").to_pylist()]
                 rows = []
                 for doc_id, ws in zip(part.column("doc_id").to_pylist(), words, strict=True):
                     ids = np.append(known.of(ws), np.uint32(end)).astype("<u4")

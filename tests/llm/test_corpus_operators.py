@@ -144,6 +144,27 @@ def test_word_ids_are_those_of_the_whole_text():
         assert known.of(words).tolist() == known.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_pieces_of_a_text_have_its_ids():
+    known = packing.WordIds(packing.word_tokenizer())
+    rng = random.Random(6)
+    latin = [*map(chr, range(256)), "'s", "'LL", "don", "Été", " "]
+    wide = ["\u2019", "Σ", "e\u0301", "İ", "Ⅷ", "中", "\u1c89", "\u088f", "\u200d", "\u2003", "\u0120", "😀", "𝟘", "<|endoftext|>"]
+    for parts in (latin, latin[-40:] + wide):
+        for _ in range(2000):
+            text = "".join(rng.choices(parts, k=rng.randrange(12)))
+            pieces = known.split(text)
+            known.learn(set(pieces))
+            assert known.of(pieces).tolist() == known.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_a_piece_is_encoded_once_whatever_words_hold_it():
+    words = [invented(i, 1) for i in range(30)]
+    signs = [a * n for a in "!%&*#" for n in range(1, 9)]
+    known = packing.WordIds(packing.word_tokenizer())
+    known.learn(set(known.split(" ".join(w + s for w in words for s in signs))))
+    assert len(known) == len({*words, *signs})
+
+
 def test_plan_holds_every_piece_and_wastes_little():
     # Mostly short pieces: of long ones no two fit together, which no plan can help.
     counts = np.random.default_rng(5).integers(0, 500, 64) * np.arange(64, 0, -1) // 64
